@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from cohortkit import presets
 from cohortkit.functions.columns import age_band, clamp, column
-from cohortkit.sources.rules import RangeRule, RecodeRule, as_range_rules
+from cohortkit.sources.rules import RangeRule, RecodeRule, as_range_rules, in_column_order
 
 
 def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
@@ -34,8 +34,7 @@ def dedup_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
 
 
 def _present(df: DataFrame, rules: Sequence[RangeRule]) -> list[RangeRule]:
-    cols = set(df.columns)
-    return [r for r in rules if r.column in cols]
+    return in_column_order(list(rules), df.columns)
 
 
 def _within(df: DataFrame, rule: RangeRule) -> Column:
@@ -128,9 +127,9 @@ def clean_audit(
     """Run dedup -> range filter -> recodes and report rows removed per step.
 
     Returns ``(cleaned, audit)``. The audit has one row per step (``dedup``,
-    ``range:<column>`` per rule in order, ``recode``) with ``step_order``, ``step``,
-    ``rows_in`` and ``rows_removed``; a row failing several ranges is charged to the
-    first. All counts come from one aggregate over the distinct rows and their
+    ``range:<column>`` per rule in column order, ``recode``) with ``step_order``,
+    ``step``, ``rows_in`` and ``rows_removed``; a row failing several ranges is
+    charged to the first. All counts come from one aggregate over the distinct rows and their
     multiplicities, so the audit costs one shuffle.
     """
     rules = _present(df, as_range_rules(ranges))

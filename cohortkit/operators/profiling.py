@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cohortkit.functions.columns import clamp, column, nan_to_null, row_digest
 from cohortkit.schema import type_label
-from cohortkit.sources.rules import RangeRule, as_range_rules
+from cohortkit.sources.rules import RangeRule, as_range_rules, in_column_order
 
 
 def _long(one_row: DataFrame, entries: Sequence[Column]) -> DataFrame:
@@ -227,7 +227,7 @@ def quality_delta(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def _rules(df: DataFrame, ranges) -> list[tuple[RangeRule, T.DataType]]:
     types = {f.name: f.dataType for f in df.schema.fields}
-    return [(r, types[r.column]) for r in as_range_rules(ranges) if r.column in types]
+    return [(r, types[r.column]) for r in in_column_order(as_range_rules(ranges), df.columns)]
 
 
 def outlier_counts(df: DataFrame, ranges=None) -> DataFrame:
@@ -256,7 +256,7 @@ def outlier_counts(df: DataFrame, ranges=None) -> DataFrame:
 
 
 def outlier_summary(df: DataFrame, ranges=None) -> DataFrame:
-    """One row: ``total_outliers``, ``affected_columns`` and their names joined by ``, `` in rule order."""
+    """One row: ``total_outliers``, ``affected_columns`` and their names joined by ``, `` in column order."""
     rules = _rules(df, ranges)
     if not rules:
         return df.sparkSession.createDataFrame(

@@ -63,6 +63,17 @@ def as_range_rules(ranges) -> list[RangeRule]:
     return list(ranges)
 
 
+def in_column_order(rules: list[RangeRule], columns: list[str]) -> list[RangeRule]:
+    """Rules for the given columns, ordered like the columns.
+
+    Range rules carry no order of their own; applying and reporting them in the
+    table's column order keeps audits and summaries stable whatever order the rule
+    table lists them in. Rules for absent columns are dropped.
+    """
+    position = {c: i for i, c in enumerate(columns)}
+    return sorted((r for r in rules if r.column in position), key=lambda r: position[r.column])
+
+
 def recode_rules(table: DataFrame, rule_set: str | None = None, match_kind: str | None = None) -> list[RecodeRule]:
     """Read recode rules in ``rule_id`` order, optionally one rule set or one match kind."""
     if rule_set is not None:
