@@ -182,7 +182,7 @@ def impute_mode(df: DataFrame, columns: Sequence[str] | None = None, ignore_null
         lookup = modes.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "mode_value"))).alias("m"))
         scalar = lookup.scalar()
         for name, t in group:
-            fills[name] = F.coalesce(_clean(name, t), scalar.getItem(F.lit(name)).cast(t))
+            fills[name] = F.coalesce(_clean(name, t), F.try_element_at(scalar, F.lit(name)).cast(t))
     return df.withColumns(fills) if fills else df
 
 

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from cohortkit.functions.columns import column, trim_trailing_space
+
 # Avro ships as an external module; its class name resolves where the short name may not.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -28,13 +30,15 @@ def load_dataset(
     infer_schema: bool = True,
     schema: T.StructType | str | None = None,
     mode: str = "PERMISSIVE",
+    trim_trailing: bool = True,
     **options,
 ) -> DataFrame:
     """Read a dataset.
 
     CSV binds an explicit ``schema`` by position (header names are ignored) and then
     skips inference; without one it infers types from the data. Trailing white space
-    of CSV fields is dropped. ``mode`` decides what happens to malformed CSV or JSON
+    of CSV text fields is dropped, inside quotes too, and a field left empty is NULL
+    (``trim_trailing=False`` keeps text as the reader returns it). ``mode`` decides what happens to malformed CSV or JSON
     records: ``PERMISSIVE`` sets bad fields to NULL, ``DROPMALFORMED`` drops the record
     and ``FAILFAST`` fails the job. Paths may be globs or URIs; Spark resolves them.
 
@@ -62,11 +66,20 @@ def load_dataset(
     try:
         if fmt == "avro":
             return reader.format(AVRO_FORMAT).load(path)
-        return reader.format(fmt).load(path)
+        df = reader.format(fmt).load(path)
     except AnalysisException as err:
         if _is_missing_path(err):
             raise FileNotFoundError(str(path)) from err
         raise
+    if fmt == "csv" and trim_trailing:
+        corrupt = options.get("columnNameOfCorruptRecord")
+        texts = {
+            f.name: trim_trailing_space(column(f.name))
+            for f in df.schema.fields
+            if isinstance(f.dataType, T.StringType) and f.name != corrupt
+        }
+        df = df.withColumns(texts) if texts else df
+    return df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
