@@ -7,6 +7,7 @@ from cohortkit.functions.columns import (
     is_decimal_text,
     is_integer_text,
     nan_to_null,
+    parse_date_text,
     row_digest,
     strict_iso_date,
     strict_long_date,
@@ -20,6 +21,7 @@ __all__ = [
     "is_decimal_text",
     "is_integer_text",
     "nan_to_null",
+    "parse_date_text",
     "row_digest",
     "strict_iso_date",
     "strict_long_date",

@@ -78,6 +78,11 @@ def strict_long_date(text: Column) -> Column:
     return F.when(shape, F.try_to_date(text, presets.LONG_DATE_PATTERN))
 
 
+def parse_date_text(text: Column, patterns: Sequence[str]) -> Column:
+    """The first of several datetime patterns that parses the text, else NULL."""
+    return F.coalesce(*[F.try_to_date(text, p) for p in patterns])
+
+
 def strict_iso_date(text: Column) -> Column:
     """Parse ``2020-03-05`` only: four-digit year, two-digit month and day, a real date."""
     shape = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
@@ -110,10 +115,12 @@ def _canonical(c: Column, dtype: T.DataType) -> Column:
 def row_digest(schema: T.StructType, names: Sequence[str] | None = None) -> Column:
     """A 256-bit digest of whole rows, equal for rows equal in every column.
 
-    NULL equals NULL and NaN equals NaN, as in ``dropDuplicates``. Counting distinct
-    digests instead of distinct rows shuffles 32 bytes per row rather than the row,
-    which matters for wide rows with free text. A false match needs a SHA-256
-    collision.
+    NULL equals NULL and NaN equals NaN, as in ``dropDuplicates``. The row is
+    serialised as JSON (fields in schema order, text escaped, doubles in their exact
+    shortest form), which tells any two different rows apart, then hashed with
+    SHA-256. Comparing digests instead of rows lets a shuffle move 32 bytes per row
+    rather than the row, which matters for wide rows with free text. A false match
+    needs a SHA-256 collision.
     """
     wanted = list(names) if names is not None else [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.plans.cohort import CohortRules, final_cohort, prepare_cohort
+from cohortkit.plans.cohort import VALIDITY_COLUMNS, CohortRules, final_cohort, prepare_cohort
 from cohortkit.sources.loader import read_table
 from cohortkit.sources.rules import RangeRule, fill_rules, range_rules, recode_rules
 
@@ -36,11 +38,18 @@ def cohort_rules(spark: SparkSession, data_dir: str) -> CohortRules:
     return CohortRules(ranges=ranges(spark, data_dir))
 
 
-def processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The processed cohort: deduplicated, median-filled, capped, age-banded."""
-    return prepare_cohort(metadata(spark, data_dir), cohort_rules(spark, data_dir))
+def processed(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The processed cohort: deduplicated, median-filled, capped, age-banded.
+
+    Reports that read a few columns pass them as ``columns`` so that only those
+    cross the deduplication shuffle.
+    """
+    return prepare_cohort(metadata(spark, data_dir), cohort_rules(spark, data_dir), columns)
 
 
-def final(spark: SparkSession, data_dir: str) -> DataFrame:
+def final(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The final cohort: processed records that pass the validity test."""
+    if columns is not None:
+        needed = list(dict.fromkeys([*columns, *VALIDITY_COLUMNS]))
+        return final_cohort(processed(spark, data_dir, needed)).select(*columns, "age_group")
     return final_cohort(processed(spark, data_dir))

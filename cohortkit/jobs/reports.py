@@ -16,25 +16,25 @@ from cohortkit.schema import MEASUREMENT_COLUMNS
 
 def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and age statistics per finding, largest group first."""
-    return aggregates.group_stats(processed(spark, data_dir), "finding")
+    return aggregates.group_stats(processed(spark, data_dir, ["finding", "age"]), "finding")
 
 
 def gender_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_counts(processed(spark, data_dir), ["sex", "finding"])
+    return aggregates.group_counts(processed(spark, data_dir, ["sex", "finding"]), ["sex", "finding"])
 
 
 def view_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_counts(processed(spark, data_dir), ["view", "finding"])
+    return aggregates.group_counts(processed(spark, data_dir, ["view", "finding"]), ["view", "finding"])
 
 
 def temporal_trends_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly records per finding for long-form study dates (``March 05, 2020``)."""
-    return aggregates.monthly_counts(processed(spark, data_dir), "finding", strict_long_date(F.col("date")))
+    return aggregates.monthly_counts(processed(spark, data_dir, ["finding", "date"]), "finding", strict_long_date(F.col("date")))
 
 
 def temporal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly records per finding for ISO study dates (``2020-03-05``)."""
-    return aggregates.monthly_counts(processed(spark, data_dir), "finding", strict_iso_date(F.col("date")))
+    return aggregates.monthly_counts(processed(spark, data_dir, ["finding", "date"]), "finding", strict_iso_date(F.col("date")))
 
 
 def distinct_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,36 +42,36 @@ def distinct_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_counts(processed(spark, data_dir), "age_group")
+    return aggregates.group_counts(processed(spark, data_dir, ["age"]), "age_group")
 
 
 def age_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_stats(processed(spark, data_dir), "age_group")
+    return aggregates.group_stats(processed(spark, data_dir, ["age"]), "age_group")
 
 
 def age_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_share(processed(spark, data_dir), "age_group", "count", "percent")
+    return aggregates.group_share(processed(spark, data_dir, ["age"]), "age_group", "count", "percent")
 
 
 def finding_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.group_counts(final(spark, data_dir), "finding", order="count")
+    return aggregates.group_counts(final(spark, data_dir, ["finding"]), "finding", order="count")
 
 
 def global_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.global_stats(final(spark, data_dir), "age")
+    return aggregates.global_stats(final(spark, data_dir, ["age"]), "age")
 
 
 def top_ages_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.top_values_per_group(processed(spark, data_dir), "finding", "age", 3)
+    return aggregates.top_values_per_group(processed(spark, data_dir, ["finding", "age"]), "finding", "age", 3)
 
 
 def top_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return aggregates.top_k(processed(spark, data_dir), "finding", 10)
+    return aggregates.top_k(processed(spark, data_dir, ["finding"]), "finding", 10)
 
 
 def sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final-cohort records numbered by finding, age descending, filename and patient id."""
-    cohort = final(spark, data_dir).select("patientid", "filename", "finding", "age")
+    cohort = final(spark, data_dir, ["patientid", "filename", "finding", "age"]).drop("age_group")
     order = [
         F.col("finding").asc_nulls_last(),
         F.col("age").desc_nulls_last(),
@@ -121,11 +121,11 @@ def standard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chart_data.category_share(processed(spark, data_dir), "finding")
+    return chart_data.category_share(processed(spark, data_dir, ["finding"]), "finding")
 
 
 def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chart_data.bar_series(processed(spark, data_dir), "finding", 10)
+    return chart_data.bar_series(processed(spark, data_dir, ["finding"]), "finding", 10)
 
 
 def crosstab_finding_sex(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +136,17 @@ def crosstab_finding_sex(spark: SparkSession, data_dir: str) -> DataFrame:
         ("count_null_sex", lambda c: c.isNull()),
         ("count_other_sex", lambda c: F.lit(True)),
     ]
-    tab = chart_data.conditional_crosstab(processed(spark, data_dir), "finding", "sex", cells)
+    tab = chart_data.conditional_crosstab(processed(spark, data_dir, ["finding", "sex"]), "finding", "sex", cells)
     return tab.select("finding", *[F.col(n).cast("long").alias(n) for n, _ in cells])
 
 
 def crosstab_view_finding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per view (rows) and finding (one column per label, ``null`` for a missing finding)."""
-    return chart_data.pivot_crosstab(processed(spark, data_dir), "view", "finding")
+    return chart_data.pivot_crosstab(processed(spark, data_dir, ["view", "finding"]), "view", "finding")
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chart_data.monthly_series(processed(spark, data_dir), "finding", strict_long_date(F.col("date")))
+    return chart_data.monthly_series(processed(spark, data_dir, ["finding", "date"]), "finding", strict_long_date(F.col("date")))
 
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from cohortkit import presets
+from cohortkit.functions.columns import column, row_digest
 from cohortkit.operators.cleaning import add_age_group, cap_outliers, dedup_rows, validity_filter
 from cohortkit.operators.missing import impute_median
 from cohortkit.schema import NUMERIC_COLUMNS
@@ -34,15 +35,49 @@ class CohortRules:
     age_labels: Sequence[str] = presets.AGE_BAND_LABELS
 
 
-def prepare_cohort(raw: DataFrame, rules: CohortRules | None = None) -> DataFrame:
-    """Build the processed cohort from raw metadata records."""
+def distinct_rows_narrow(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Distinct rows of ``raw`` (compared over all columns) projected to ``keep``.
+
+    Rows are compared by a digest of the whole row, so the shuffle carries the digest
+    and the kept columns instead of every column; free-text columns a report does not
+    read never cross the network. The kept columns are grouping keys next to the
+    digest (they are equal within a group anyway): that keeps the aggregate a plain
+    hash aggregate and stops column pruning from changing it, so a statistics
+    subquery over the same rows reuses the shuffle instead of repeating it.
+    """
+    digest = row_digest(raw.schema)
+    narrow = raw.select(digest.alias("__row"), *[column(c) for c in keep])
+    return narrow.dropDuplicates().drop("__row")
+
+
+def prepare_cohort(
+    raw: DataFrame, rules: CohortRules | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Build the processed cohort from raw metadata records.
+
+    With ``columns``, only those source columns (plus ``age_group``) are returned and
+    deduplication shuffles only them and the columns the statistics need; the rows
+    are the same as in the full cohort.
+    """
     rules = rules or CohortRules()
-    deduped = dedup_rows(raw)
-    filled = impute_median(deduped, [c for c in rules.impute_columns if c in raw.columns])
+    impute = [c for c in rules.impute_columns if c in raw.columns]
+    if columns is None:
+        deduped = dedup_rows(raw)
+    else:
+        ruled = [r.column for r in rules.ranges if r.column in raw.columns]
+        keep = list(dict.fromkeys([*columns, *impute, *ruled]))
+        deduped = distinct_rows_narrow(raw, keep)
+    filled = impute_median(deduped, impute)
     capped = cap_outliers(filled, rules.ranges)
-    return add_age_group(capped, edges=rules.age_edges, labels=rules.age_labels)
+    banded = add_age_group(capped, edges=rules.age_edges, labels=rules.age_labels)
+    if columns is None:
+        return banded
+    return banded.select(*[column(c) for c in columns], "age_group")
 
 
 def final_cohort(processed: DataFrame) -> DataFrame:
     """Keep processed records with ``0 < age < 120`` and finding, sex and age present."""
     return validity_filter(processed)
+
+
+VALIDITY_COLUMNS = tuple(presets.REQUIRED_COLUMNS)
