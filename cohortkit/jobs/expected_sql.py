@@ -628,6 +628,30 @@ FROM xray_metadata GROUP BY patientid ORDER BY images DESC, records DESC, patien
 """
 
 
+_FOLD_FROM = "áéíóúàèìòùäëïöüâêîôûñÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛÑ\u2010\u2011\u2012\u2013\u2014"
+_FOLD_TO = "aeiouaeiouaeiouaeiounAEIOUAEIOUAEIOUAEIOUN-----"
+
+FINDING_LABEL_VARIANTS_SQL = f"""
+WITH counts AS (
+  SELECT finding, count(*) AS records, lower(trim(translate(finding, '{_FOLD_FROM}', '{_FOLD_TO}'))) AS label_key
+  FROM xray_metadata WHERE finding IS NOT NULL GROUP BY finding
+),
+keyed AS (SELECT *, count(*) OVER (PARTITION BY label_key) AS variant_count FROM counts)
+SELECT label_key, finding, CAST(records AS BIGINT) AS records, CAST(variant_count AS BIGINT) AS variant_count
+FROM keyed WHERE variant_count > 1
+"""
+
+_FLAGS = (
+    "RT_PCR_positive", "survival", "intubated", "intubation_present",
+    "went_icu", "in_icu", "needed_supplemental_O2", "extubated",
+)
+
+CLINICAL_FLAG_VALUES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS flag, {_q(c)} AS value, CAST(count(*) AS BIGINT) AS records FROM xray_metadata GROUP BY 2"
+    for c in _FLAGS
+)
+
+
 def expected_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name: _guard_count_if(sql) for name, sql in _EXPECTED.items()}
@@ -693,4 +717,6 @@ _EXPECTED = {
         "conflicting_image_records": CONFLICTING_IMAGE_RECORDS_SQL,
         "distinct_patients_per_finding": DISTINCT_PATIENTS_PER_FINDING_SQL,
         "top_patients_by_images": TOP_PATIENTS_BY_IMAGES_SQL,
+    "finding_label_variants": FINDING_LABEL_VARIANTS_SQL,
+    "clinical_flag_values": CLINICAL_FLAG_VALUES_SQL,
     }

@@ -174,3 +174,25 @@ def approx_distinct_patients_per_finding(spark: SparkSession, data_dir: str) ->
 
 def top_patients_by_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.top_entities(metadata(spark, data_dir), "patientid", "filename", 10)
+
+
+CLINICAL_FLAGS = (
+    "RT_PCR_positive",
+    "survival",
+    "intubated",
+    "intubation_present",
+    "went_icu",
+    "in_icu",
+    "needed_supplemental_O2",
+    "extubated",
+)
+
+
+def finding_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Findings spelled in more than one way (case, spacing, accents, dash variants), with records per spelling."""
+    return integrity.label_variants(metadata(spark, data_dir), "finding")
+
+
+def clinical_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per raw value of each clinical yes/no flag, to show the spellings a recode must cover."""
+    return integrity.value_profile(metadata(spark, data_dir), CLINICAL_FLAGS, "flag")

@@ -3,7 +3,9 @@ and the patients that dominate a table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.functions.columns import column, row_digest
@@ -44,3 +46,46 @@ def top_entities(
         F.count(F.lit(1)).alias("records"),
     )
     return counts.orderBy(F.col("images").desc(), F.col("records").desc(), column(entity).asc_nulls_last()).limit(k)
+
+
+# Characters folded when comparing label spellings: accented vowels and n to their
+# plain letters, and the Unicode hyphen and dash family to an ASCII hyphen.
+FOLD_FROM = "áéíóúàèìòùäëïöüâêîôûñÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛÑ\u2010\u2011\u2012\u2013\u2014"
+FOLD_TO = "aeiouaeiouaeiouaeiounAEIOUAEIOUAEIOUAEIOUN-----"
+
+
+def label_key(c):
+    """A spelling-insensitive key: accents and dashes folded, surrounding space trimmed, lower case."""
+    return F.lower(F.trim(F.translate(c, FOLD_FROM, FOLD_TO)))
+
+
+def label_variants(df: DataFrame, col_name: str = "finding") -> DataFrame:
+    """Labels written in more than one way: ``label_key``, the exact ``finding`` text,
+    its ``records`` and ``variant_count``, the spellings sharing the key.
+
+    The counts per exact label are partially aggregated first; only the (small)
+    label table is then windowed by key, so the dominant label costs one row.
+    """
+    counts = (
+        df.filter(column(col_name).isNotNull())
+        .groupBy(column(col_name).alias(col_name))
+        .agg(F.count(F.lit(1)).alias("records"))
+        .withColumn("label_key", label_key(F.col(col_name)))
+    )
+    spellings = counts.withColumn("variant_count", F.count(F.lit(1)).over(Window.partitionBy("label_key")))
+    return spellings.filter(F.col("variant_count") > 1).select(
+        "label_key", col_name, F.col("records").cast("long"), F.col("variant_count").cast("long")
+    )
+
+
+def value_profile(df: DataFrame, columns: Sequence[str], name_col: str = "flag") -> DataFrame:
+    """Records per exact value of each listed column, NULL a value: ``(flag, value, records)``.
+
+    The columns are unpivoted into one ``(column, value)`` stream, so all of them
+    cost one partially aggregated shuffle.
+    """
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(c).alias(name_col), column(c).cast("string").alias("value")) for c in columns])
+    )
+    long = df.select(cells.alias("e")).select(f"e.{name_col}", "e.value")
+    return long.groupBy(name_col, "value").agg(F.count(F.lit(1)).alias("records"))
