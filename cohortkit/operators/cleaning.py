@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit import presets
-from cohortkit.functions.columns import age_band, clamp, column
+from cohortkit.functions.columns import age_band, clamp, column, row_digest
 from cohortkit.sources.rules import RangeRule, RecodeRule, as_range_rules, in_column_order
 
 
@@ -129,8 +129,9 @@ def clean_audit(
     Returns ``(cleaned, audit)``. The audit has one row per step (``dedup``,
     ``range:<column>`` per rule in column order, ``recode``) with ``step_order``,
     ``step``, ``rows_in`` and ``rows_removed``; a row failing several ranges is
-    charged to the first. All counts come from one aggregate over the distinct rows and their
-    multiplicities, so the audit costs one shuffle.
+    charged to the first. All counts come from one aggregate over the distinct rows
+    and their multiplicities; distinct rows are found by a row digest, so that shuffle
+    carries the digest and the ruled columns only.
     """
     rules = _present(df, as_range_rules(ranges))
     cleaned = dedup_rows(df) if remove_duplicates else df
@@ -139,7 +140,9 @@ def clean_audit(
         cleaned = recode(cleaned, recodes)
 
     if remove_duplicates:
-        grouped = df.groupBy(*[column(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+        # Distinct rows are told apart by digest; only the ruled columns ride along.
+        keyed = df.select(row_digest(df.schema).alias("__row"), *[column(r.column) for r in rules])
+        grouped = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("__n"))
         weight = F.col("__n")
         base = grouped
     else:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortkit.workspace import shared_root
+
 
 def sort_with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "row_pos") -> DataFrame:
     """Sort globally and number the rows 1, 2, ... in that order.
@@ -23,6 +25,7 @@ def sort_with_positions(df: DataFrame, order: Sequence[Column], position_col: st
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__id", F.monotonically_increasing_id())
     )
+    shared_root(df.sparkSession)
     sorted_rows = sorted_rows.checkpoint(eager=True)
     sizes = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__id").alias("__first"))
     offsets = sizes.withColumn(

@@ -16,20 +16,26 @@ from pyspark.sql import SparkSession
 _PRODUCT_DIR = "cohortkit"
 
 
+def _context(spark: SparkSession):
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up on first use in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
+    sc = _context(spark)
+    if not root and sc is not None:
         root = sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; jobs need a folder every executor can reach"
-            )
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="cohortkit-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 

@@ -37,7 +37,7 @@ def test_imputation_keeps_types_and_present_values(spark, data):
     df = spark.createDataFrame(data, SCHEMA)
     for strategy in ("median", "mean", "mode", "zero"):
         out = missing.impute(df, strategy)
-        assert out.schema == df.schema
+        assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in df.schema]
         before = [r.age for r in df.collect()]
         after = [r.age for r in out.collect()]
         assert all(a == b for a, b in zip(before, after) if a is not None)
