@@ -12,10 +12,12 @@ test.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortkit import presets
 from cohortkit.functions.columns import column, row_digest
@@ -76,8 +78,16 @@ def prepare_cohort(
 
 
 def final_cohort(processed: DataFrame) -> DataFrame:
-    """Keep processed records with ``0 < age < 120`` and finding, sex and age present."""
-    return validity_filter(processed)
+    """Keep processed records with ``0 < age < 120`` and finding, sex and age present.
+
+    The rows entering the filter are observed as the metric ``cohort_validity_input``
+    (reported to query listeners). The observation also keeps the filter above the
+    deduplication: pushed below it, the filter would give the main branch a plan of
+    its own, and the statistics subquery could no longer share its scan and shuffle.
+    """
+    name = f"cohort_validity_input_{uuid.uuid4().hex[:8]}"
+    observed = processed.observe(name, F.count(F.lit(1)).alias("rows"))
+    return validity_filter(observed)
 
 
 VALIDITY_COLUMNS = tuple(presets.REQUIRED_COLUMNS)
