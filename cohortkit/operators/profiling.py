@@ -152,11 +152,12 @@ def quality_report(df: DataFrame) -> DataFrame:
                 F.min(d).alias(f"lo{i}"),
                 F.max(d).alias(f"hi{i}"),
             ]
-    one = df.agg(*aggs)
     rows = F.col("rows").cast("long")
     null_cells = sum([F.col(f"z{i}") for i in range(width)][1:], F.col("z0")) if width else F.lit(0)
-    dup = duplicate_count(df)
-    comp = completeness(rows, null_cells, width)
+    one = df.agg(*aggs).withColumns(
+        {"__dup": duplicate_count(df), "__comp": completeness(rows, null_cells, width)}
+    )
+    dup, comp = F.col("__dup"), F.col("__comp")
     none = F.lit(None).cast("double")
     entries = []
     for i, f in enumerate(fields):
@@ -216,13 +217,15 @@ def table_quality_metrics(df: DataFrame) -> Column:
 
 def quality_delta(before: DataFrame, after: DataFrame) -> DataFrame:
     """``(metric, before, after)`` for the table metrics of two versions of a table."""
-    b = table_quality_metrics(before)
-    a = table_quality_metrics(after)
     names = ["total_records", "duplicate_rows", "null_cells", "completeness_percentage"]
+    both = before.sparkSession.range(1).select(
+        table_quality_metrics(before).alias("b"), table_quality_metrics(after).alias("a")
+    )
     entries = [
-        F.struct(F.lit(n).alias("metric"), b.getField(n).alias("before"), a.getField(n).alias("after")) for n in names
+        F.struct(F.lit(n).alias("metric"), F.col("b").getField(n).alias("before"), F.col("a").getField(n).alias("after"))
+        for n in names
     ]
-    return before.sparkSession.range(1).select(F.inline(F.array(*entries)))
+    return both.select(F.inline(F.array(*entries)))
 
 
 def _rules(df: DataFrame, ranges) -> list[tuple[RangeRule, T.DataType]]:
