@@ -15,6 +15,9 @@ from pyspark.sql import SparkSession
 
 _PRODUCT_DIR = "cohortkit"
 
+# Folders chosen for local sessions that name no checkpoint folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def _context(spark: SparkSession):
     try:
@@ -33,8 +36,14 @@ def shared_root(spark: SparkSession) -> str:
         master = sc.master if sc is not None else spark.conf.get("spark.master", "")
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; jobs need a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="cohortkit-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        key = sc.applicationId if sc is not None else "session"
+        root = _LOCAL_ROOTS.get(key)
+        if root is None:
+            root = _LOCAL_ROOTS.setdefault(key, tempfile.mkdtemp(prefix="cohortkit-"))
+        try:
+            spark.conf.set("spark.checkpoint.dir", root)
+        except Exception:
+            pass
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
