@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortkit.jobs.common import metadata, processed, ranges
+from cohortkit.jobs.common import cohort_rules, metadata, ranges
+from cohortkit.plans.cohort import processed_quality_metrics
 from cohortkit.operators import profiling
-from cohortkit.schema import METADATA_COLUMNS, NUMERIC_COLUMNS
+from cohortkit.schema import NUMERIC_COLUMNS
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +63,7 @@ def approx_quantile_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_quality_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Table metrics of the raw metadata next to those of the processed cohort."""
-    after = processed(spark, data_dir).select(*[f"`{c}`" for c in METADATA_COLUMNS])
-    return profiling.quality_delta(metadata(spark, data_dir), after)
+    """Table metrics of the raw metadata next to those of the processed cohort's source columns."""
+    raw = metadata(spark, data_dir)
+    after = processed_quality_metrics(raw, cohort_rules(spark, data_dir))
+    return profiling.quality_delta(raw, after)

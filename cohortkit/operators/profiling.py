@@ -215,11 +215,16 @@ def table_quality_metrics(df: DataFrame) -> Column:
     return metrics.scalar()
 
 
-def quality_delta(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``(metric, before, after)`` for the table metrics of two versions of a table."""
+def quality_delta(before: DataFrame, after: DataFrame | Column) -> DataFrame:
+    """``(metric, before, after)`` for the table metrics of two versions of a table.
+
+    ``after`` is a table or an already computed metrics struct (see
+    :func:`table_quality_metrics`).
+    """
     names = ["total_records", "duplicate_rows", "null_cells", "completeness_percentage"]
+    after_metrics = table_quality_metrics(after) if isinstance(after, DataFrame) else after
     both = before.sparkSession.range(1).select(
-        table_quality_metrics(before).alias("b"), table_quality_metrics(after).alias("a")
+        table_quality_metrics(before).alias("b"), after_metrics.alias("a")
     )
     entries = [
         F.struct(F.lit(n).alias("metric"), F.col("b").getField(n).alias("before"), F.col("a").getField(n).alias("after"))

@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortkit import presets
@@ -40,16 +40,18 @@ class CohortRules:
 def distinct_rows_narrow(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Distinct rows of ``raw`` (compared over all columns) projected to ``keep``.
 
-    Rows are compared by a digest of the whole row, so the shuffle carries the digest
-    and the kept columns instead of every column; free-text columns a report does not
-    read never cross the network. The kept columns are grouping keys next to the
-    digest (they are equal within a group anyway): that keeps the aggregate a plain
-    hash aggregate and stops column pruning from changing it, so a statistics
-    subquery over the same rows reuses the shuffle instead of repeating it.
+    Rows are compared on the kept columns plus a digest of all other columns, so the
+    shuffle carries the digest and the kept columns instead of every column;
+    free-text columns a report does not read never cross the network. Grouping on
+    every carried column keeps the aggregate a plain hash aggregate and stops column
+    pruning from changing it, so a statistics subquery over the same rows reuses the
+    shuffle instead of repeating it.
     """
-    digest = row_digest(raw.schema)
-    narrow = raw.select(digest.alias("__row"), *[column(c) for c in keep])
-    return narrow.dropDuplicates().drop("__row")
+    rest = [c for c in raw.columns if c not in set(keep)]
+    if not rest:
+        return raw.select(*[column(c) for c in keep]).dropDuplicates()
+    narrow = raw.select(row_digest(raw.schema, rest).alias("__rest"), *[column(c) for c in keep])
+    return narrow.dropDuplicates().drop("__rest")
 
 
 def prepare_cohort(
@@ -91,3 +93,44 @@ def final_cohort(processed: DataFrame) -> DataFrame:
 
 
 VALIDITY_COLUMNS = tuple(presets.REQUIRED_COLUMNS)
+
+
+def processed_quality_metrics(raw: DataFrame, rules: CohortRules | None = None) -> Column:
+    """Table metrics of the processed cohort's source columns, as one scalar struct.
+
+    ``total_records``, ``duplicate_rows``, ``null_cells`` and ``completeness_percentage``
+    (all double) of the processed cohort, computed without moving whole rows:
+    preparation only changes the numeric columns, so each row travels as a digest of
+    its other columns, their NULL count, and the numeric columns. Duplicates after
+    processing (capping can make rows equal) are counted on the digest plus the
+    processed numeric values.
+    """
+    rules = rules or CohortRules()
+    impute = [c for c in rules.impute_columns if c in raw.columns]
+    ruled = [r.column for r in rules.ranges if r.column in raw.columns]
+    changed = list(dict.fromkeys([*impute, *ruled]))
+    rest = [c for c in raw.columns if c not in set(changed)]
+    rest_nulls = sum([column(c).isNull().cast("int") for c in rest][1:], column(rest[0]).isNull().cast("int")) if rest else F.lit(0)
+    narrow = raw.select(
+        row_digest(raw.schema, rest).alias("__rest"),
+        rest_nulls.alias("__rest_nulls"),
+        *[column(c) for c in changed],
+    ).dropDuplicates()
+    processed = cap_outliers(impute_median(narrow, impute), rules.ranges)
+    width = len(raw.columns)
+    null_cells = sum([column(c).isNull().cast("long") for c in changed], F.col("__rest_nulls").cast("long"))
+    totals = processed.agg(F.count(F.lit(1)).alias("rows"), F.sum(null_cells).alias("nulls"))
+    versions = processed.groupBy("__rest", *[column(c) for c in changed]).agg(F.count(F.lit(1)).alias("__n"))
+    duplicates = versions.agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("d")).scalar()
+    rows = F.col("rows")
+    nulls = F.coalesce(F.col("nulls"), F.lit(0))
+    cells = rows * F.lit(width)
+    metrics = totals.select(
+        F.struct(
+            rows.cast("double").alias("total_records"),
+            duplicates.cast("double").alias("duplicate_rows"),
+            nulls.cast("double").alias("null_cells"),
+            F.try_divide((cells - nulls) * F.lit(100.0), F.when(cells > 0, cells)).alias("completeness_percentage"),
+        ).alias("m")
+    )
+    return metrics.scalar()

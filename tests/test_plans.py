@@ -42,10 +42,23 @@ def test_narrow_reports_read_only_their_columns(spark, small_dir):
     assert "ReadSchema: struct<finding:string,temperature:double,pO2_saturation:double>" in plan
 
 
-def test_cohort_reports_shuffle_only_needed_columns(spark, small_dir):
-    plan = executed(JOBS["diagnosis_summary"](spark, small_dir))
-    for exchange in [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]:
-        assert "clinical_notes" not in exchange
+@pytest.mark.parametrize(
+    "name",
+    [
+        "diagnosis_summary",
+        "finding_frequencies",
+        "cleaning_quality_delta",
+        "clean_audit",
+        "conflicting_image_records",
+        "profile_duplicates",
+        "quality_report",
+    ],
+)
+def test_reports_do_not_shuffle_free_text(spark, small_dir, name):
+    plan = executed(JOBS[name](spark, small_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not any("clinical_notes" in line for line in exchanges)
 
 
 def test_statistics_subquery_reuses_the_dedup_shuffle(spark, small_dir):
