@@ -301,7 +301,8 @@ def outlier_examples(df: DataFrame, ranges=None, n: int = 5) -> DataFrame:
         c = column(r.column).cast("double")
         side = F.when(c < F.lit(r.lower), F.lit("low")).when(c > F.lit(r.upper), F.lit("high"))
         cells.append(F.struct(F.lit(r.column).alias("column_name"), side.alias("side"), c.alias("value")))
-    long = df.select(F.explode(F.array(*cells)).alias("e")).select("e.*").filter(F.col("side").isNotNull())
+    offending = F.filter(F.array(*cells), lambda cell: cell["side"].isNotNull())
+    long = df.select(F.explode(offending).alias("e")).select("e.*")
     order = [
         F.when(F.col("side") == "low", F.col("value")).asc_nulls_last(),
         F.when(F.col("side") == "high", F.col("value")).desc_nulls_last(),
