@@ -81,7 +81,8 @@ def _median_fill(source: str, stats_name: str) -> tuple[str, str]:
     parts = []
     for c in METADATA_COLUMNS:
         if c in NUMERIC_COLUMNS:
-            fill = f"CAST(trunc(s.m_{c}) AS INTEGER)" if c in _INT_COLUMNS else f"s.m_{c}"
+            stat = f"(SELECT m_{c} FROM {stats_name})"
+            fill = f"CAST(trunc({stat}) AS INTEGER)" if c in _INT_COLUMNS else stat
             parts.append(f"COALESCE({_clean(c)}, {fill}) AS {_q(c)}")
         else:
             parts.append(_q(c))
@@ -109,7 +110,7 @@ _stats, _filled = _median_fill("dedup", "med")
 PROCESSED_COHORT_CTE = f"""
 WITH dedup AS (SELECT DISTINCT * FROM xray_metadata),
 {_stats},
-filled AS (SELECT {_filled} FROM dedup CROSS JOIN med AS s),
+filled AS (SELECT {_filled} FROM dedup),
 capped AS (SELECT {_capped_projection()} FROM filled),
 processed AS (SELECT *, {_AGE_GROUP} AS age_group FROM capped),
 final AS (
@@ -248,11 +249,12 @@ def _impute_sql(stat: str, source: str = "xray_metadata") -> str:
     parts = []
     for c in METADATA_COLUMNS:
         if c in NUMERIC_COLUMNS:
-            fill = f"CAST(trunc(s.m_{c}) AS INTEGER)" if c in _INT_COLUMNS else f"s.m_{c}"
+            stat = f"(SELECT m_{c} FROM s)"
+            fill = f"CAST(trunc({stat}) AS INTEGER)" if c in _INT_COLUMNS else stat
             parts.append(f"COALESCE({_clean(c)}, {fill}) AS {_q(c)}")
         else:
             parts.append(_q(c))
-    return f"WITH s AS (SELECT {stats} FROM {source}) SELECT {', '.join(parts)} FROM {source} CROSS JOIN s"
+    return f"WITH s AS (SELECT {stats} FROM {source}) SELECT {', '.join(parts)} FROM {source}"
 
 
 IMPUTE_MEDIAN_SQL = _impute_sql("median")
@@ -367,9 +369,11 @@ totals AS (
   FROM xray_metadata
 )
 SELECT column_name, column_type, null_count, non_null_count, mean, stddev, min, max,
-       total_records, CAST({len(METADATA_COLUMNS)} AS INTEGER) AS total_columns, duplicate_rows,
-       completeness_percentage
-FROM per_column CROSS JOIN totals
+       (SELECT total_records FROM totals) AS total_records,
+       CAST({len(METADATA_COLUMNS)} AS INTEGER) AS total_columns,
+       (SELECT duplicate_rows FROM totals) AS duplicate_rows,
+       (SELECT completeness_percentage FROM totals) AS completeness_percentage
+FROM per_column
 """
 
 MISSING_REPORT_SQL = f"""
@@ -455,10 +459,10 @@ FROM {table}"""
 CLEANING_QUALITY_DELTA_SQL = (
     PROCESSED_COHORT_CTE
     + f""", b AS ({_quality_metrics("xray_metadata")}), a AS ({_quality_metrics("processed")})
-SELECT 'total_records' AS metric, b.total_records AS before, a.total_records AS after FROM b, a
-UNION ALL SELECT 'duplicate_rows', b.duplicate_rows, a.duplicate_rows FROM b, a
-UNION ALL SELECT 'null_cells', b.null_cells, a.null_cells FROM b, a
-UNION ALL SELECT 'completeness_percentage', b.completeness_percentage, a.completeness_percentage FROM b, a
+SELECT 'total_records' AS metric, (SELECT total_records FROM b) AS before, (SELECT total_records FROM a) AS after
+UNION ALL SELECT 'duplicate_rows', (SELECT duplicate_rows FROM b), (SELECT duplicate_rows FROM a)
+UNION ALL SELECT 'null_cells', (SELECT null_cells FROM b), (SELECT null_cells FROM a)
+UNION ALL SELECT 'completeness_percentage', (SELECT completeness_percentage FROM b), (SELECT completeness_percentage FROM a)
 """
 )
 

@@ -78,8 +78,8 @@ def standard_analytics(
 
 
 def bundle(results: Mapping[str, DataFrame]) -> DataFrame:
-    """All results of a bundle as one long table: ``(question, row_number, row)`` with each
-    row as JSON text, so one action collects or writes the whole bundle."""
+    """All results of a bundle as one long table: ``(question, row)`` with each row as
+    JSON text, so one action collects or writes the whole bundle."""
     parts = None
     for name, df in results.items():
         part = df.select(
