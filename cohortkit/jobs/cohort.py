@@ -7,23 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortkit.jobs.common import cohort_rules, final, metadata, processed, submission_lines
 from cohortkit.plans.cohort import final_cohort, prepare_cohort
 from cohortkit.sources import sinks, submissions
-from cohortkit.workspace import table_path
+from cohortkit.workspace import run_path, table_path
 
 PROCESSED_TABLE = "processed_cohort"
 FINAL_TABLE = "final_cohort"
 FINAL_EXPORT = "final_cohort_export"
 
 
-def prepare_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the processed cohort as a table and return the written table."""
-    path = table_path(spark, PROCESSED_TABLE)
+def prepare_cohort_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the processed cohort as a table and return the written table.
+
+    Without ``output_path`` each run writes a new folder under the shared root, so a
+    table returned earlier stays readable.
+    """
+    path = output_path or run_path(spark, PROCESSED_TABLE)
     sinks.write_parquet(processed(spark, data_dir), path)
     return spark.read.parquet(path)
 
 
-def final_cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the final cohort as a table and return the written table."""
-    path = table_path(spark, FINAL_TABLE)
+def final_cohort_table(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the final cohort as a table and return the written table (a new folder per run by default)."""
+    path = output_path or run_path(spark, FINAL_TABLE)
     sinks.write_parquet(final(spark, data_dir), path)
     return spark.read.parquet(path)
 

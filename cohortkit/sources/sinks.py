@@ -21,13 +21,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def verify_written(spark: SparkSession, path: str, written_rows: int) -> DataFrame:
-    """One row comparing rows written with rows read back: ``written_rows``, ``read_rows``, ``counts_match``."""
-    read = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("read_rows"))
-    written = F.lit(int(written_rows)).cast("long")
-    return read.select(
-        written.alias("written_rows"),
-        F.col("read_rows").cast("long").alias("read_rows"),
-        (written == F.col("read_rows")).alias("counts_match"),
+    """One row comparing rows written with rows read back: ``written_rows``, ``read_rows``, ``counts_match``.
+
+    The folder is read back right away, so the result describes this write even if
+    the folder is replaced later.
+    """
+    read_rows = spark.read.parquet(path).count()
+    return spark.range(1).select(
+        F.lit(int(written_rows)).cast("long").alias("written_rows"),
+        F.lit(int(read_rows)).cast("long").alias("read_rows"),
+        F.lit(int(written_rows) == int(read_rows)).alias("counts_match"),
     )
 
 
@@ -40,7 +43,8 @@ def write_parquet_verified(df: DataFrame, path: str, partition_by: list[str] | N
 def dataset_file_stats(spark: SparkSession, path: str) -> DataFrame:
     """One row for a written Parquet dataset: ``data_files`` holding rows, ``total_bytes`` and ``total_rows``.
 
-    Files and sizes come from each row's ``_metadata``; no data column is read.
+    Files and sizes come from each row's ``_metadata``; no data column is read. The
+    figures are taken right away, so they describe the folder as it is now.
     """
     files = (
         spark.read.parquet(path)
@@ -48,8 +52,11 @@ def dataset_file_stats(spark: SparkSession, path: str) -> DataFrame:
         .groupBy("file_path", "file_size")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    return files.agg(
+    stats = files.agg(
         F.count(F.lit(1)).cast("long").alias("data_files"),
         F.coalesce(F.sum("file_size"), F.lit(0)).cast("long").alias("total_bytes"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_rows"),
+    ).first()
+    return spark.range(1).select(
+        *[F.lit(int(stats[c])).cast("long").alias(c) for c in ("data_files", "total_bytes", "total_rows")]
     )
