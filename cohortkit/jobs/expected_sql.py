@@ -555,7 +555,7 @@ SELECT finding, CAST(count(*) AS BIGINT) AS records,
        CAST(count_if(temperature = (SELECT lower_bound FROM range_rules WHERE column_name = 'temperature')
                   OR temperature = (SELECT upper_bound FROM range_rules WHERE column_name = 'temperature'))
             AS BIGINT) AS at_temperature_bound,
-       avg(temperature) AS avg_temperature
+       min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM processed GROUP BY finding
 """
 

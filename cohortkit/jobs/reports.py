@@ -93,14 +93,15 @@ def register_cohort_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # An example analysis over the registered views: per finding, records whose capped
-# temperature sits at a range bound, next to all records.
+# temperature sits at a range bound, next to all records and the temperature span.
 ADHOC_EXAMPLE_SQL = """
 SELECT finding,
        COUNT(*) AS records,
        COUNT_IF(temperature = (SELECT lower_bound FROM range_rules WHERE column_name = 'temperature')
              OR temperature = (SELECT upper_bound FROM range_rules WHERE column_name = 'temperature'))
          AS at_temperature_bound,
-       AVG(temperature) AS avg_temperature
+       MIN(temperature) AS min_temperature,
+       MAX(temperature) AS max_temperature
 FROM patients
 GROUP BY finding
 ORDER BY records DESC, finding
