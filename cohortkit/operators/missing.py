@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from cohortkit.functions.columns import column, nan_to_null
 from cohortkit.schema import numeric_columns
 
-STRATEGIES = ("median", "mean", "mode", "zero", "drop", "approx_median")
+STRATEGIES = ("median", "distributed_median", "mean", "mode", "zero", "drop", "approx_median")
 
 
 def _null_count(df: DataFrame) -> Column:
@@ -107,8 +107,10 @@ def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
 
     An even count takes the mean of the two middle values; integer columns truncate
     it toward zero. A column without values stays NULL. Spark's exact percentile
-    keeps one counter per distinct value, which suits measured quantities; for
-    columns with billions of distinct values use :func:`impute_approx_median`.
+    keeps one counter per distinct value and merges them in one task per column,
+    which suits measured quantities; for columns with very many distinct values use
+    :func:`impute_distributed_median` (exact, fully distributed) or
+    :func:`impute_approx_median` (bounded sketch).
     """
     targets = _targets(df, columns)
     return _fill_from(df, targets, {n: F.median(_clean(n, t)) for n, t in targets})
@@ -120,6 +122,56 @@ def impute_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return _fill_from(df, targets, {n: F.avg(_clean(n, t)) for n, t in targets})
 
 
+def distributed_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Exact medians ``(column_name, median)`` without gathering a column's values in one task.
+
+    Values are counted per ``(column, value)`` (partially aggregated), the count table
+    is sorted by column and value with running totals (see
+    :func:`cohortkit.operators.ordering.running_totals`), and the one or two values at
+    the middle ranks are picked; an even count averages them. Values are compared as
+    doubles, which is exact for integers up to 2**53. Columns without values get NULL.
+    """
+    from cohortkit.operators.ordering import running_totals
+
+    targets = _targets(df, columns)
+    cells = F.explode(
+        F.array(*[F.struct(F.lit(n).alias("column_name"), _clean(n, t).cast("double").alias("value")) for n, t in targets])
+    )
+    values = df.select(cells.alias("e")).select("e.column_name", "e.value").filter(F.col("value").isNotNull())
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, [F.col("column_name"), F.col("value")], F.col("n"), "before")
+    starts = ranked.groupBy("column_name").agg(F.min("before").alias("start"), F.sum("n").alias("total"))
+    # One row per column: bounded by the number of columns.
+    placed = ranked.join(F.broadcast(starts), "column_name")
+    first = F.col("before") - F.col("start")
+    low_rank = F.floor((F.col("total") - 1) / 2)
+    high_rank = F.ceil((F.col("total") - 1) / 2)
+    holds_low = (first <= low_rank) & (low_rank < first + F.col("n"))
+    holds_high = (first <= high_rank) & (high_rank < first + F.col("n"))
+    picked = placed.filter(holds_low | holds_high).groupBy("column_name").agg(
+        ((F.max(F.when(holds_low, F.col("value"))) + F.max(F.when(holds_high, F.col("value")))) / 2).alias("median")
+    )
+    names = df.sparkSession.createDataFrame([(n,) for n, _ in targets], "column_name string")
+    return names.join(picked, "column_name", "left")
+
+
+def impute_distributed_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Fill NULL and NaN with exact medians computed by :func:`distributed_medians`.
+
+    Same result as :func:`impute_median`; use it when a column may hold too many
+    distinct values for one task. It runs its sort eagerly (a checkpoint) when called.
+    """
+    targets = _targets(df, columns)
+    if not targets:
+        return df
+    medians = distributed_medians(df, [n for n, _ in targets])
+    lookup = medians.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median"))).alias("m"))
+    scalar = lookup.scalar()
+    return df.withColumns(
+        {n: F.coalesce(_clean(n, t), F.try_element_at(scalar, F.lit(n)).cast(t)) for n, t in targets}
+    )
+
+
 def impute_approx_median(
     df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10000
 ) -> DataFrame:
@@ -187,7 +239,8 @@ def impute_mode(df: DataFrame, columns: Sequence[str] | None = None, ignore_null
 
 
 def impute(df: DataFrame, strategy: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Apply one strategy: ``median``, ``mean``, ``mode``, ``zero``, ``approx_median`` or ``drop``."""
+    """Apply one strategy: ``median``, ``distributed_median``, ``mean``, ``mode``, ``zero``,
+    ``approx_median`` or ``drop``."""
     if strategy == "median":
         return impute_median(df, columns)
     if strategy == "mean":
@@ -198,6 +251,8 @@ def impute(df: DataFrame, strategy: str, columns: Sequence[str] | None = None) -
         return impute_zero(df, columns)
     if strategy == "approx_median":
         return impute_approx_median(df, columns)
+    if strategy == "distributed_median":
+        return impute_distributed_median(df, columns)
     if strategy == "drop":
         return drop_incomplete_rows(df)
     raise ValueError(f"unknown strategy {strategy!r}; use one of {STRATEGIES}")

@@ -41,6 +41,37 @@ def sort_with_positions(df: DataFrame, order: Sequence[Column], position_col: st
     return positioned.withColumn(position_col, pos).drop("__part", "__id", "__offset", "__first")
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], weight: Column, total_col: str = "before") -> DataFrame:
+    """Sort globally and give each row the sum of ``weight`` over all rows before it.
+
+    The distributed prefix sum behind exact order statistics: the sort range-partitions
+    the rows and is checkpointed; per-partition sums (one row per partition) give each
+    partition its offset, and a window inside each partition adds the rows before.
+    No task ever holds more than one partition.
+    """
+    rows = (
+        df.withColumn("__w", weight)
+        .orderBy(*order)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__id", F.monotonically_increasing_id())
+    )
+    shared_root(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    sizes = rows.groupBy("__part").agg(F.sum("__w").alias("__size"))
+    offsets = sizes.select(
+        "__part",
+        F.coalesce(
+            F.sum("__size").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("__offset"),
+    )
+    inside = Window.partitionBy("__part").orderBy("__id").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sorted data: bounded by the partition count.
+    positioned = rows.join(F.broadcast(offsets), "__part")
+    before = F.col("__offset") + F.coalesce(F.sum("__w").over(inside), F.lit(0))
+    return positioned.withColumn(total_col, before).drop("__part", "__id", "__offset", "__w")
+
+
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """At most ``n`` rows; which rows is up to the scan. ``n=0`` returns none."""
     if n < 0:

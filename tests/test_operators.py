@@ -228,3 +228,13 @@ def test_error_paths(spark):
     register_table(df, "cohortkit_test_view")
     with pytest.raises(AnalysisException):
         register_table(df, "cohortkit_test_view", replace=False)
+
+
+def test_distributed_median_matches_hand_values(spark):
+    df = spark.createDataFrame(
+        [(1, 1.0), (4, float("nan")), (None, 4.0), (4, None), (-3, 2.0)], "i int, d double"
+    )
+    got = {r.column_name: r.median for r in missing.distributed_medians(df).collect()}
+    assert got == {"i": 2.5, "d": 2.0}
+    filled = missing.impute(df, "distributed_median").collect()
+    assert [(r.i, r.d) for r in filled] == [(1, 1.0), (4, 2.0), (2, 4.0), (4, 2.0), (-3, 2.0)]

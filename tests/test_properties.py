@@ -59,3 +59,16 @@ def test_results_do_not_depend_on_partitioning(spark, data):
     one = missing.impute_median(cleaning.dedup_rows(df.coalesce(1)))
     many = missing.impute_median(cleaning.dedup_rows(df.repartition(7)))
     assert row_multiset(one.collect()) == row_multiset(many.collect())
+
+
+@SETTINGS
+@given(rows)
+def test_distributed_median_equals_exact_median(spark, data):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(data, SCHEMA).repartition(3)
+    got = {r.column_name: r.median for r in missing.distributed_medians(df, ["age", "t"]).collect()}
+    exact = df.agg(
+        F.median("age").alias("age"), F.median(F.nanvl("t", F.lit(None).cast("double"))).alias("t")
+    ).first()
+    assert got == {"age": exact.age, "t": exact.t}
