@@ -26,22 +26,27 @@ def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata with numeric gaps filled with zero."""
     return missing.impute_zero(metadata(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata with numeric gaps filled by each column's exact median."""
     return missing.impute_median(metadata(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata with numeric gaps filled by each column's mean."""
     return missing.impute_mean(metadata(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata with numeric gaps filled by each column's most frequent value, where NULL may win."""
     return missing.impute_mode(metadata(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def approx_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata with numeric gaps filled by an approximate median (bounded sketch)."""
     return missing.impute_approx_median(metadata(spark, data_dir), NUMERIC_COLUMNS)
 
 

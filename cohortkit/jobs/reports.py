@@ -20,10 +20,12 @@ def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed-cohort records per sex and finding, ordered by both."""
     return aggregates.group_counts(processed(spark, data_dir, ["sex", "finding"]), ["sex", "finding"])
 
 
 def view_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed-cohort records per image view and finding, ordered by both."""
     return aggregates.group_counts(processed(spark, data_dir, ["view", "finding"]), ["view", "finding"])
 
 
@@ -38,34 +40,42 @@ def temporal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct finding labels of the metadata, NULL included, compared exactly."""
     return aggregates.distinct_values(metadata(spark, data_dir), "finding")
 
 
 def age_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processed-cohort records per age band, ordered by band."""
     return aggregates.group_counts(processed(spark, data_dir, ["age"]), "age_group")
 
 
 def age_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and age mean, minimum and maximum per age band of the processed cohort."""
     return aggregates.group_stats(processed(spark, data_dir, ["age"]), "age_group")
 
 
 def age_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each age band's records and percent of all processed-cohort records."""
     return aggregates.group_share(processed(spark, data_dir, ["age"]), "age_group", "count", "percent")
 
 
 def finding_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final-cohort records per finding, most frequent first."""
     return aggregates.group_counts(final(spark, data_dir, ["finding"]), "finding", order="count")
 
 
 def global_age_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and mean age of the final cohort."""
     return aggregates.global_stats(final(spark, data_dir, ["age"]), "age")
 
 
 def top_ages_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent ages per finding of the processed cohort."""
     return aggregates.top_values_per_group(processed(spark, data_dir, ["finding", "age"]), "finding", "age", 3)
 
 
 def top_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten findings with the most processed-cohort records."""
     return aggregates.top_k(processed(spark, data_dir, ["finding"]), "finding", 10)
 
 
@@ -83,6 +93,7 @@ def sort_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to twenty metadata records."""
     return ordering.preview(metadata(spark, data_dir), 20)
 
 
@@ -122,10 +133,12 @@ def standard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each finding's records and percent of the processed cohort, as a pie chart needs."""
     return chart_data.category_share(processed(spark, data_dir, ["finding"]), "finding")
 
 
 def bar_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest findings of the processed cohort with thousands-separated count labels."""
     return chart_data.bar_series(processed(spark, data_dir, ["finding"]), "finding", 10)
 
 
@@ -147,10 +160,12 @@ def crosstab_view_finding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One point per finding and study month (dated at the month start) for long-form dates."""
     return chart_data.monthly_series(processed(spark, data_dir, ["finding", "date"]), "finding", strict_long_date(F.col("date")))
 
 
 def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per temperature and oxygen-saturation grid cell and finding."""
     return chart_data.scatter_density(
         metadata(spark, data_dir), "temperature", "pO2_saturation", 0.5, 2.0, hue="finding",
         x_bin="temp_bin", y_bin="spo2_bin",
@@ -158,22 +173,27 @@ def scatter_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of age and the five measurements, with the rows each uses."""
     return chart_data.correlation_matrix(metadata(spark, data_dir), list(MEASUREMENT_COLUMNS))
 
 
 def conflicting_image_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image files described by two or more different records, with version and patient counts."""
     return integrity.conflicting_records(metadata(spark, data_dir), "filename", "patientid")
 
 
 def distinct_patients_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct patients and records per finding of the metadata."""
     return aggregates.distinct_per_group(metadata(spark, data_dir), "finding", "patientid", "patients")
 
 
 def approx_distinct_patients_per_finding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients (HyperLogLog++, about 1% error) and exact records per finding."""
     return aggregates.approx_distinct_per_group(metadata(spark, data_dir), "finding", "patientid", "approx_patients")
 
 
 def top_patients_by_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten patient ids with the most distinct image files, exposing placeholder ids."""
     return integrity.top_entities(metadata(spark, data_dir), "patientid", "filename", 10)
 
 
