@@ -82,8 +82,9 @@ def prepare_cohort(
 def final_cohort(processed: DataFrame) -> DataFrame:
     """Keep processed records with ``0 < age < 120`` and finding, sex and age present.
 
-    The rows entering the filter are observed as the metric ``cohort_validity_input``
-    (reported to query listeners). The observation also keeps the filter above the
+    The rows entering the filter are observed as a metric named
+    ``cohort_validity_input_<id>`` (reported to query listeners; the id keeps names
+    unique when one plan holds several cohorts). The observation also keeps the filter above the
     deduplication: pushed below it, the filter would give the main branch a plan of
     its own, and the statistics subquery could no longer share its scan and shuffle.
     """
