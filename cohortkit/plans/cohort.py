@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cohortkit import presets
 from cohortkit.functions.columns import column, row_digest
 from cohortkit.operators.cleaning import add_age_group, cap_outliers, dedup_rows, validity_filter
-from cohortkit.operators.missing import impute_median
+from cohortkit.operators.missing import impute_distributed_median, impute_median
 from cohortkit.schema import NUMERIC_COLUMNS
 from cohortkit.sources.rules import RangeRule, as_range_rules
 
@@ -35,6 +35,18 @@ class CohortRules:
     impute_columns: Sequence[str] = NUMERIC_COLUMNS
     age_edges: Sequence[float] = presets.AGE_BAND_EDGES
     age_labels: Sequence[str] = presets.AGE_BAND_LABELS
+    # "exact": Spark's exact percentile in the same plan (one counter per distinct value,
+    # merged per column); "distributed": the same exact medians from range-partitioned
+    # running totals, for columns with very many distinct values.
+    median_method: str = "exact"
+
+    def fill(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Median-fill ``columns`` of ``df`` with the configured method."""
+        if self.median_method == "exact":
+            return impute_median(df, columns)
+        if self.median_method == "distributed":
+            return impute_distributed_median(df, columns)
+        raise ValueError(f"unknown median method {self.median_method!r}; use 'exact' or 'distributed'")
 
 
 def distinct_rows_narrow(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -71,7 +83,7 @@ def prepare_cohort(
         ruled = [r.column for r in rules.ranges if r.column in raw.columns]
         keep = list(dict.fromkeys([*columns, *impute, *ruled]))
         deduped = distinct_rows_narrow(raw, keep)
-    filled = impute_median(deduped, impute)
+    filled = rules.fill(deduped, impute)
     capped = cap_outliers(filled, rules.ranges)
     banded = add_age_group(capped, edges=rules.age_edges, labels=rules.age_labels)
     if columns is None:
@@ -117,7 +129,7 @@ def processed_quality_metrics(raw: DataFrame, rules: CohortRules | None = None)
         rest_nulls.alias("__rest_nulls"),
         *[column(c) for c in changed],
     ).dropDuplicates()
-    processed = cap_outliers(impute_median(narrow, impute), rules.ranges)
+    processed = cap_outliers(rules.fill(narrow, impute), rules.ranges)
     width = len(raw.columns)
     null_cells = sum([column(c).isNull().cast("long") for c in changed], F.col("__rest_nulls").cast("long"))
     totals = processed.agg(F.count(F.lit(1)).alias("rows"), F.sum(null_cells).alias("nulls"))

@@ -238,3 +238,17 @@ def test_distributed_median_matches_hand_values(spark):
     assert got == {"i": 2.5, "d": 2.0}
     filled = missing.impute(df, "distributed_median").collect()
     assert [(r.i, r.d) for r in filled] == [(1, 1.0), (4, 2.0), (2, 4.0), (4, 2.0), (-3, 2.0)]
+
+
+def test_cohort_medians_agree_across_methods(spark, small_dir):
+    from dataclasses import replace
+
+    from cohortkit.plans.cohort import CohortRules, prepare_cohort
+    from compare import row_multiset
+
+    raw = spark.read.parquet(f"{small_dir}/xray_metadata.parquet")
+    exact = prepare_cohort(raw, CohortRules(), ["finding", "age", "temperature"])
+    distributed = prepare_cohort(raw, replace(CohortRules(), median_method="distributed"), ["finding", "age", "temperature"])
+    assert row_multiset(exact.collect()) == row_multiset(distributed.collect())
+    with pytest.raises(ValueError):
+        replace(CohortRules(), median_method="mean").fill(raw, ["age"])
