@@ -27,6 +27,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal for ``value``, quotes and backslashes escaped."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def nan_to_null(c: Column, dtype: T.DataType | None = None) -> Column:
     """Turn NaN into NULL for float and double values; other types pass through."""
     if dtype is not None and not isinstance(dtype, (T.FloatType, T.DoubleType)):

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import column, nan_to_null
+from cohortkit.functions.columns import column, nan_to_null, sql_text
 from cohortkit.operators.aggregates import group_share, top_k
 
 
@@ -124,16 +124,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.regr_syy(xb, xa).alias(f"syy{i}"),
         ]
     sums = df.agg(*aggs)
-    entries = []
+    rows = []
     for i, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
-        corr = F.when(F.col(f"n{i}") >= 2, F.try_divide(F.col(f"sxy{i}"), F.when(denom > 0, denom)))
-        entries.append(
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.col(f"n{i}").cast("long").alias("pair_rows"),
-                corr.cast("double").alias("corr"),
-            )
-        )
-    return sums.select(F.inline(F.array(*entries)))
+        denom = f"sqrt(sxx{i} * syy{i})"
+        corr = f"CAST(CASE WHEN n{i} >= 2 THEN try_divide(sxy{i}, CASE WHEN {denom} > 0 THEN {denom} END) END AS DOUBLE)"
+        rows.append([sql_text(a), sql_text(b), f"CAST(n{i} AS BIGINT)", corr])
+    body = ", ".join(expr for row in rows for expr in row)
+    return sums.selectExpr(f"stack({len(rows)}, {body}) AS (column_a, column_b, pair_rows, corr)")
+

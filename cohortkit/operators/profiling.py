@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortkit.functions.columns import clamp, column, nan_to_null, row_digest
+from cohortkit.functions.columns import clamp, column, nan_to_null, row_digest, sql_text
 from cohortkit.schema import type_label
 from cohortkit.sources.rules import RangeRule, as_range_rules, in_column_order
 
@@ -23,6 +23,16 @@ def _long(one_row: DataFrame, entries: Sequence[Column]) -> DataFrame:
     return one_row.select(F.inline(F.array(*entries)))
 
 
+def _stacked(one_row: DataFrame, rows: Sequence[Sequence[str]], names: Sequence[str]) -> DataFrame:
+    """Long form of a one-row aggregate: one output row per entry of ``rows`` (SQL expressions).
+
+    A single ``stack`` expression is far cheaper to build than one struct per row
+    when a report has a row per column of a wide table.
+    """
+    body = ", ".join(expr for row in rows for expr in row)
+    return one_row.selectExpr(f"stack({len(rows)}, {body}) AS ({', '.join(names)})")
+
+
 def distinct_row_count(df: DataFrame) -> DataFrame:
     """One row, ``distinct_rows``: rows distinct over all columns (NULL = NULL, NaN = NaN)."""
     return df.select(row_digest(df.schema).alias("__row")).agg(F.count_distinct("__row").alias("distinct_rows"))
@@ -47,13 +57,8 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     """``(column_name, null_count)`` per column in schema order. NaN and blank text are values."""
     names = list(columns) if columns is not None else df.columns
     one = df.agg(*[F.count_if(column(n).isNull()).alias(f"n{i}") for i, n in enumerate(names)])
-    return _long(
-        one,
-        [
-            F.struct(F.lit(n).alias("column_name"), F.col(f"n{i}").cast("long").alias("null_count"))
-            for i, n in enumerate(names)
-        ],
-    )
+    rows = [[sql_text(n), f"CAST(n{i} AS BIGINT)"] for i, n in enumerate(names)]
+    return _stacked(one, rows, ["column_name", "null_count"])
 
 
 def _cell_totals(df: DataFrame) -> DataFrame:
@@ -114,20 +119,8 @@ def numeric_summary(df: DataFrame) -> DataFrame:
             [], "column_name string, value_count bigint, mean double, stddev double, min double, max double"
         )
     one = df.agg(*aggs)
-    return _long(
-        one,
-        [
-            F.struct(
-                F.lit(n).alias("column_name"),
-                F.col(f"k{i}").cast("long").alias("value_count"),
-                F.col(f"a{i}").alias("mean"),
-                F.col(f"s{i}").alias("stddev"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, n in num
-        ],
-    )
+    rows = [[sql_text(n), f"CAST(k{i} AS BIGINT)", f"a{i}", f"s{i}", f"lo{i}", f"hi{i}"] for i, n in num]
+    return _stacked(one, rows, ["column_name", "value_count", "mean", "stddev", "min", "max"])
 
 
 def quality_report(df: DataFrame) -> DataFrame:
@@ -157,45 +150,51 @@ def quality_report(df: DataFrame) -> DataFrame:
     one = df.agg(*aggs).withColumns(
         {"__dup": duplicate_count(df), "__comp": completeness(rows, null_cells, width)}
     )
-    dup, comp = F.col("__dup"), F.col("__comp")
-    none = F.lit(None).cast("double")
+    none = "CAST(NULL AS DOUBLE)"
     entries = []
     for i, f in enumerate(fields):
         numeric = isinstance(f.dataType, T.NumericType)
         entries.append(
-            F.struct(
-                F.lit(f.name).alias("column_name"),
-                F.lit(type_label(f.dataType)).alias("column_type"),
-                F.col(f"z{i}").cast("long").alias("null_count"),
-                (rows - F.col(f"z{i}")).cast("long").alias("non_null_count"),
-                (F.col(f"a{i}") if numeric else none).alias("mean"),
-                (F.col(f"s{i}") if numeric else none).alias("stddev"),
-                (F.col(f"lo{i}") if numeric else none).alias("min"),
-                (F.col(f"hi{i}") if numeric else none).alias("max"),
-                rows.alias("total_records"),
-                F.lit(width).cast("int").alias("total_columns"),
-                dup.alias("duplicate_rows"),
-                comp.alias("completeness_percentage"),
-            )
+            [
+                sql_text(f.name),
+                sql_text(type_label(f.dataType)),
+                f"CAST(z{i} AS BIGINT)",
+                f"CAST(rows - z{i} AS BIGINT)",
+                f"a{i}" if numeric else none,
+                f"s{i}" if numeric else none,
+                f"lo{i}" if numeric else none,
+                f"hi{i}" if numeric else none,
+                "CAST(rows AS BIGINT)",
+                f"CAST({width} AS INT)",
+                "CAST(__dup AS BIGINT)",
+                "__comp",
+            ]
         )
-    return _long(one, entries)
+    names = [
+        "column_name",
+        "column_type",
+        "null_count",
+        "non_null_count",
+        "mean",
+        "stddev",
+        "min",
+        "max",
+        "total_records",
+        "total_columns",
+        "duplicate_rows",
+        "completeness_percentage",
+    ]
+    return _stacked(one, entries, names)
 
 
 def missing_report(df: DataFrame) -> DataFrame:
     """Columns with at least one NULL: ``column_name``, ``null_count``, ``null_percent`` of rows."""
     names = df.columns
     one = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(column(n).isNull()).alias(f"n{i}") for i, n in enumerate(names)])
-    long = _long(
-        one,
-        [
-            F.struct(
-                F.lit(n).alias("column_name"),
-                F.col(f"n{i}").cast("long").alias("null_count"),
-                F.try_divide(F.col(f"n{i}") * F.lit(100.0), F.col("rows")).alias("null_percent"),
-            )
-            for i, n in enumerate(names)
-        ],
-    )
+    rows = [
+        [sql_text(n), f"CAST(n{i} AS BIGINT)", f"try_divide(CAST(n{i} AS DOUBLE) * 100, rows)"] for i, n in enumerate(names)
+    ]
+    long = _stacked(one, rows, ["column_name", "null_count", "null_percent"])
     return long.filter(F.col("null_count") > 0)
 
 
@@ -249,18 +248,11 @@ def outlier_counts(df: DataFrame, ranges=None) -> DataFrame:
         c = column(r.column)
         aggs += [F.count_if(c < F.lit(r.lower)).alias(f"b{i}"), F.count_if(c > F.lit(r.upper)).alias(f"a{i}")]
     one = df.agg(*aggs)
-    return _long(
-        one,
-        [
-            F.struct(
-                F.lit(r.column).alias("column_name"),
-                F.col(f"b{i}").cast("long").alias("below_count"),
-                F.col(f"a{i}").cast("long").alias("above_count"),
-                (F.col(f"b{i}") + F.col(f"a{i}")).cast("long").alias("total_count"),
-            )
-            for i, (r, _) in enumerate(rules)
-        ],
-    )
+    rows = [
+        [sql_text(r.column), f"CAST(b{i} AS BIGINT)", f"CAST(a{i} AS BIGINT)", f"CAST(b{i} + a{i} AS BIGINT)"]
+        for i, (r, _) in enumerate(rules)
+    ]
+    return _stacked(one, rows, ["column_name", "below_count", "above_count", "total_count"])
 
 
 def outlier_summary(df: DataFrame, ranges=None) -> DataFrame:
@@ -334,22 +326,12 @@ def capping_impact(df: DataFrame, ranges=None) -> DataFrame:
             F.avg(after).alias(f"aa{i}"),
         ]
     one = df.agg(*aggs)
-    return _long(
-        one,
-        [
-            F.struct(
-                F.lit(r.column).alias("column_name"),
-                F.col(f"k{i}").cast("long").alias("value_count"),
-                F.col(f"mb{i}").alias("min_before"),
-                F.col(f"xb{i}").alias("max_before"),
-                F.col(f"ab{i}").alias("mean_before"),
-                F.col(f"ma{i}").alias("min_after"),
-                F.col(f"xa{i}").alias("max_after"),
-                F.col(f"aa{i}").alias("mean_after"),
-            )
-            for i, (r, _) in enumerate(rules)
-        ],
-    )
+    rows = [
+        [sql_text(r.column), f"CAST(k{i} AS BIGINT)", f"mb{i}", f"xb{i}", f"ab{i}", f"ma{i}", f"xa{i}", f"aa{i}"]
+        for i, (r, _) in enumerate(rules)
+    ]
+    names = ["column_name", "value_count", "min_before", "max_before", "mean_before", "min_after", "max_after", "mean_after"]
+    return _stacked(one, rows, names)
 
 
 def approx_quantiles(

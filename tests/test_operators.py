@@ -252,3 +252,22 @@ def test_cohort_medians_agree_across_methods(spark, small_dir):
     assert row_multiset(exact.collect()) == row_multiset(distributed.collect())
     with pytest.raises(ValueError):
         replace(CohortRules(), median_method="mean").fill(raw, ["age"])
+
+
+def test_reports_handle_awkward_column_names(spark):
+    from pyspark.sql import types as T
+
+    odd = "back\\slash"
+    schema = T.StructType(
+        [
+            T.StructField("it's", T.IntegerType()),
+            T.StructField("a.b", T.DoubleType()),
+            T.StructField(odd, T.StringType()),
+        ]
+    )
+    df = spark.createDataFrame([(None, 1.0, "x"), (2, None, None)], schema)
+    nulls = {r.column_name: r.null_count for r in profiling.null_counts(df).collect()}
+    assert nulls == {"it's": 1, "a.b": 1, odd: 1}
+    report = {r.column_name: r for r in profiling.quality_report(df).collect()}
+    assert report["it's"].mean == 2.0 and report["a.b"].column_type == "DoubleType()"
+    assert {r.column_name for r in profiling.numeric_summary(df).collect()} == {"it's", "a.b"}
