@@ -61,10 +61,12 @@ def test_reports_do_not_shuffle_free_text(spark, small_dir, name):
     assert not any("clinical_notes" in line for line in exchanges)
 
 
-def test_statistics_subquery_reuses_the_dedup_shuffle(spark, small_dir):
-    plan = executed(JOBS["diagnosis_summary"](spark, small_dir))
+@pytest.mark.parametrize("name", ["diagnosis_summary", "finding_frequencies", "global_age_stats", "top_ages_per_finding"])
+def test_statistics_subquery_reuses_the_dedup_shuffle(spark, small_dir, name):
+    plan = executed(JOBS[name](spark, small_dir))
     final = plan.split("== Initial Plan ==")[0]
     assert "ReusedExchange" in final
+    assert "PushedFilters: [IsNotNull(finding)" not in final
 
 
 def _scans_and_exchanges(df):
