@@ -656,6 +656,19 @@ CLINICAL_FLAG_VALUES_SQL = "\nUNION ALL ".join(
 )
 
 
+def _flag(c: str) -> str:
+    key = f"lower(trim({_q(c)}))"
+    return (
+        f"CASE WHEN {key} IN ('y', 'yes', 'true', '1') THEN 'Y' WHEN {key} IN ('n', 'no', 'false', '0') THEN 'N' "
+        f"WHEN {key} IN ('unknown', '') THEN NULL ELSE {_q(c)} END AS {_q(c)}"
+    )
+
+
+CLINICAL_FLAGS_STANDARDIZED_SQL = "SELECT " + ", ".join(
+    _flag(c) if c in _FLAGS else _q(c) for c in METADATA_COLUMNS
+) + " FROM xray_metadata"
+
+
 def expected_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {name: _guard_count_if(sql) for name, sql in _EXPECTED.items()}
@@ -723,4 +736,5 @@ _EXPECTED = {
         "top_patients_by_images": TOP_PATIENTS_BY_IMAGES_SQL,
     "finding_label_variants": FINDING_LABEL_VARIANTS_SQL,
     "clinical_flag_values": CLINICAL_FLAG_VALUES_SQL,
+    "clinical_flags_standardized": CLINICAL_FLAGS_STANDARDIZED_SQL,
     }

@@ -217,3 +217,10 @@ def finding_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def clinical_flag_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per raw value of each clinical yes/no flag, to show the spellings a recode must cover."""
     return integrity.value_profile(metadata(spark, data_dir), CLINICAL_FLAGS, "flag")
+
+
+def clinical_flags_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata with the eight clinical flags rewritten to Y, N or NULL (y, yes -> Y; n -> N; Unknown -> NULL)."""
+    from cohortkit.operators.cleaning import standardize_flags
+
+    return standardize_flags(metadata(spark, data_dir), CLINICAL_FLAGS)

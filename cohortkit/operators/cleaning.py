@@ -190,6 +190,33 @@ def clean_audit(
     return cleaned, audit
 
 
+def standardize_flags(
+    df: DataFrame,
+    columns: Sequence[str],
+    yes: Sequence[str] = presets.FLAG_YES,
+    no: Sequence[str] = presets.FLAG_NO,
+    unknown: Sequence[str] = presets.FLAG_UNKNOWN,
+) -> DataFrame:
+    """Rewrite yes/no flag columns to ``Y``, ``N`` or NULL.
+
+    Values are compared trimmed and lower-cased: a ``yes`` spelling becomes ``Y``, a
+    ``no`` spelling ``N``, an ``unknown`` spelling NULL. Anything else, and NULL, is kept
+    as written, so no information is lost. Absent columns are skipped.
+    """
+    present = [c for c in columns if c in df.columns]
+    fixes = {}
+    for name in present:
+        c = column(name)
+        key = F.lower(F.trim(c))
+        fixes[name] = (
+            F.when(key.isin(*yes), F.lit("Y"))
+            .when(key.isin(*no), F.lit("N"))
+            .when(key.isin(*unknown), F.lit(None).cast("string"))
+            .otherwise(c)
+        )
+    return df.withColumns(fixes) if fixes else df
+
+
 def cap_outliers(df: DataFrame, ranges=None) -> DataFrame:
     """Clamp each ruled column into its bounds, keeping every row and every NULL.
 

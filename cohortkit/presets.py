@@ -55,3 +55,9 @@ SPARSE_ROW_THRESHOLD = 0.3
 
 # Name under which the processed cohort is exposed to SQL.
 COHORT_VIEW = "patients"
+
+# Spellings of yes/no flags, compared after trimming and lower-casing: each maps to Y or N;
+# the "unknown" spellings become NULL. Anything else is kept as written.
+FLAG_YES: tuple[str, ...] = ("y", "yes", "true", "1")
+FLAG_NO: tuple[str, ...] = ("n", "no", "false", "0")
+FLAG_UNKNOWN: tuple[str, ...] = ("unknown", "")

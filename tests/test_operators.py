@@ -271,3 +271,8 @@ def test_reports_handle_awkward_column_names(spark):
     report = {r.column_name: r for r in profiling.quality_report(df).collect()}
     assert report["it's"].mean == 2.0 and report["a.b"].column_type == "DoubleType()"
     assert {r.column_name for r in profiling.numeric_summary(df).collect()} == {"it's", "a.b"}
+
+
+def test_flags_standardize_and_keep_unrecognised_values(spark):
+    df = spark.createDataFrame([(" Yes ",), ("n",), ("Unknown",), ("maybe",), (None,), ("Y",)], "f string")
+    assert values(cleaning.standardize_flags(df, ["f", "absent"]), "f") == ["Y", "N", None, "maybe", None, "Y"]
