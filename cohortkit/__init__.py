@@ -9,6 +9,8 @@ expressions, so Catalyst plans them and they scale with the cluster:
 * ``cohortkit.plans``     the cohort preparation plan and SQL exposure
 * ``cohortkit.streaming`` continuous ingest and running counts with Structured Streaming
 * ``cohortkit.jobs``      ready-to-run jobs over a folder of Parquet tables
+
+``python -m cohortkit --list`` shows the jobs; ``python -m cohortkit <job> <data_dir>`` runs one.
 """
 
 __version__ = "0.1.0"
