@@ -136,3 +136,17 @@ def test_register_view_refuses_an_existing_name_without_replace(spark, small_dir
     reports.register_cohort_view(spark, small_dir)
     with pytest.raises(AnalysisException):
         register_table(spark.table("patients"), "patients", replace=False)
+
+
+def test_standard_bundle_rows_equal_the_reports(spark, small_dir):
+    import json
+
+    bundle = JOBS["standard_analytics"](spark, small_dir)
+    rows = [json.loads(r.row) for r in bundle.filter("question = 'diagnosis_summary'").collect()]
+    got = row_multiset([(r.get("finding"), r["patient_count"], r.get("avg_age"), r.get("min_age"), r.get("max_age")) for r in rows])
+    want = row_multiset(JOBS["diagnosis_summary"](spark, small_dir).collect())
+    assert got == want
+    views = [json.loads(r.row) for r in bundle.filter("question = 'view_diagnosis'").collect()]
+    assert row_multiset([(r.get("view"), r.get("finding"), r["count"]) for r in views]) == row_multiset(
+        JOBS["view_diagnosis"](spark, small_dir).collect()
+    )
