@@ -89,3 +89,10 @@ def test_sorted_positions_do_not_gather_rows(spark, small_dir):
     above_broadcast = plan.split("BroadcastExchange")[0]
     assert "SinglePartition" not in above_broadcast
     assert "Scan ExistingRDD" in plan
+
+
+def test_validity_filter_reaches_the_scan(spark, small_dir):
+    plan = executed(JOBS["validity_filter"](spark, small_dir))
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed
+    assert all(term in pushed[0] for term in ("IsNotNull(finding)", "IsNotNull(sex)", "GreaterThan(age,0)", "LessThan(age,120)"))
