@@ -276,3 +276,16 @@ def test_reports_handle_awkward_column_names(spark):
 def test_flags_standardize_and_keep_unrecognised_values(spark):
     df = spark.createDataFrame([(" Yes ",), ("n",), ("Unknown",), ("maybe",), (None,), ("Y",)], "f string")
     assert values(cleaning.standardize_flags(df, ["f", "absent"]), "f") == ["Y", "N", None, "maybe", None, "Y"]
+
+
+def test_execute_query_limits(spark):
+    from cohortkit.plans.sql import execute_query
+
+    register_table(spark.createDataFrame([(i,) for i in range(5)], "a int"), "cohortkit_limit_view")
+    sql = "SELECT a FROM cohortkit_limit_view"
+    assert execute_query(spark, sql).count() == 5
+    assert execute_query(spark, sql, limit=2).count() == 2
+    assert execute_query(spark, sql, limit=0).count() == 0
+    assert execute_query(spark, "SELECT a FROM cohortkit_limit_view WHERE a > :low", args={"low": 2}).count() == 2
+    with pytest.raises(ValueError):
+        execute_query(spark, sql, limit=-1)
