@@ -289,3 +289,15 @@ def test_execute_query_limits(spark):
     assert execute_query(spark, "SELECT a FROM cohortkit_limit_view WHERE a > :low", args={"low": 2}).count() == 2
     with pytest.raises(ValueError):
         execute_query(spark, sql, limit=-1)
+
+
+def test_positions_are_dense_and_follow_the_order(spark):
+    from cohortkit.operators.ordering import sort_with_positions
+
+    rows = [("b" if i % 3 else None, i % 7) for i in range(200)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(6)
+    out = sort_with_positions(df, [F.col("k").asc_nulls_last(), F.col("v").desc()], "pos").collect()
+    assert sorted(r.pos for r in out) == list(range(1, 201))
+    ordered = [(r.k, r.v) for r in sorted(out, key=lambda r: r.pos)]
+    expected = sorted(rows, key=lambda t: (t[0] is None, t[0] or "", -t[1]))
+    assert ordered == expected
