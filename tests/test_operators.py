@@ -301,3 +301,16 @@ def test_positions_are_dense_and_follow_the_order(spark):
     ordered = [(r.k, r.v) for r in sorted(out, key=lambda r: r.pos)]
     expected = sorted(rows, key=lambda t: (t[0] is None, t[0] or "", -t[1]))
     assert ordered == expected
+
+
+def test_rule_tables_reject_unknown_kinds(spark):
+    from cohortkit.sources.rules import RecodeRule, fill_rules
+
+    bad_fill = spark.createDataFrame([("age", "50", "timestamp")], "column_name string, fill_value string, value_type string")
+    with pytest.raises(ValueError):
+        fill_rules(bad_fill)
+    good = fill_rules(spark.createDataFrame([("age", "50", "int"), ("sex", "Unknown", "string")], "column_name string, fill_value string, value_type string"))
+    assert good == {"age": 50, "sex": "Unknown"}
+    df = spark.createDataFrame([("a",)], "c string")
+    with pytest.raises(ValueError):
+        cleaning.recode(df, [RecodeRule("c", "regex", "a", "b")])
