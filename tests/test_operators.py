@@ -314,3 +314,12 @@ def test_rule_tables_reject_unknown_kinds(spark):
     df = spark.createDataFrame([("a",)], "c string")
     with pytest.raises(ValueError):
         cleaning.recode(df, [RecodeRule("c", "regex", "a", "b")])
+
+
+def test_empty_columns_give_null_quantiles_and_nan_counts_as_missing(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, float("nan")), (None, 2.0)], "i int, d double")
+    q = {r.column_name: r for r in profiling.approx_quantiles(df, ["i", "d"]).collect()}
+    assert (q["i"].p25, q["i"].p50, q["i"].p75) == (None, None, None)
+    assert q["d"].p50 in (1.0, 2.0)
+    complete = spark.createDataFrame([(1, 1.0), (2, float("nan")), (None, 3.0)], "i int, d double")
+    assert [r.i for r in missing.drop_incomplete_rows(complete).collect()] == [1]
