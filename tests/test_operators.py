@@ -323,3 +323,10 @@ def test_empty_columns_give_null_quantiles_and_nan_counts_as_missing(spark):
     assert q["d"].p50 in (1.0, 2.0)
     complete = spark.createDataFrame([(1, 1.0), (2, float("nan")), (None, 3.0)], "i int, d double")
     assert [r.i for r in missing.drop_incomplete_rows(complete).collect()] == [1]
+
+
+def test_shares_sum_to_one_hundred_with_a_null_group(spark):
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    rows = {r.k: (r["count"], r.percent) for r in aggregates.group_share(df, "k").collect()}
+    assert rows == {"a": (2, 50.0), None: (1, 25.0), "b": (1, 25.0)}
+    assert sum(p for _, p in rows.values()) == pytest.approx(100.0)
