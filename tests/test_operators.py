@@ -330,3 +330,9 @@ def test_shares_sum_to_one_hundred_with_a_null_group(spark):
     rows = {r.k: (r["count"], r.percent) for r in aggregates.group_share(df, "k").collect()}
     assert rows == {"a": (2, 50.0), None: (1, 25.0), "b": (1, 25.0)}
     assert sum(p for _, p in rows.values()) == pytest.approx(100.0)
+
+
+def test_pipeline_without_strategy_only_fills_constants(spark):
+    df = spark.createDataFrame([(None, None, None), (3, "F", None)], "age int, sex string, t double")
+    out = missing.handle_missing_values(df, strategy=None, fill_values={"age": 50, "sex": "Unknown"}).collect()
+    assert [(r.age, r.sex, r.t) for r in out] == [(50, "Unknown", None), (3, "F", None)]
