@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortkit.llm.decontaminate import find_benchmark_items
+from cohortkit.llm.language_id import predict_language, train_language_model
 from cohortkit.llm.line_dedup import drop_shared_lines
+from cohortkit.llm.pieces import PieceTable, decode_ids, encode_texts, load_piece_table
+from cohortkit.llm.quality import quality_score, train_quality_model
 from cohortkit.llm.sharding import shuffle_into_shards
 from cohortkit.llm.simhash import simhash_groups
 from cohortkit.llm.tables import read_table
 
 SHARDS = 24
+#: Documents with a lower probability of being good are rejected.
+GOOD = 0.5
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +41,34 @@ def random_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     dealt = shuffle_into_shards(rows, SHARDS)
     return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document from a model of four fifths of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~held_out))
+    return predict_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find documents that hold a benchmark item, word for word or with other numbers, names or units."""
+    return find_benchmark_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document and tell which ones to keep: well written and not toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
+    return docs.select("doc_id", quality_score(docs, model).alias("score")).withColumn("keep", F.col("score") >= GOOD)
+
+
+def piece_table(tokenizer_dir: str | None = None) -> PieceTable:
+    """The SentencePiece model in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``."""
+    return load_piece_table(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into SentencePiece ids and decode them again."""
+    table = piece_table()
+    return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), table), table)
