@@ -14,7 +14,9 @@ from cohortkit.llm.pieces import PieceTable, decode_ids, encode_texts, load_piec
 from cohortkit.llm.quality import quality_score, train_quality_model
 from cohortkit.llm.sharding import shuffle_into_shards
 from cohortkit.llm.simhash import simhash_groups
+from cohortkit.llm.suffix_dedup import drop_repeated_passages
 from cohortkit.llm.tables import read_table
+from cohortkit.llm.vector_dedup import near_vectors
 
 SHARDS = 24
 #: Documents with a lower probability of being good are rejected.
@@ -72,3 +74,15 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document into SentencePiece ids and decode them again."""
     table = piece_table()
     return decode_ids(encode_texts(read_table(spark, data_dir, "documents"), table), table)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings of one label with a cosine of 0.98 or more; the smallest id of each group is kept."""
+    found = near_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every passage of 400 bytes or more that occurs more than once, all copies included."""
+    left = drop_repeated_passages(read_table(spark, data_dir, "documents"), keep_first=False)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

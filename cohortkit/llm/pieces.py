@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from array import array
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,11 @@ SPACE = "▁"
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _LETTER = r"[^\W\d_²³¹¼-¾]"
 _RUNS = re.compile(f"{SPACE}*{_LETTER}+|{SPACE}*(?:(?!{_LETTER})[^{SPACE}])+|{SPACE}+")
-#: Words whose pieces a task remembers.
-_HELD = 300_000
+#: Words whose pieces a Python worker remembers.
+_HELD = 700_000
+#: Texts that are cut into words at a time.
+_TEXTS = 500
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -31,10 +37,33 @@ class PieceTable:
     unknown_id: int
     outputs: list[bytes]
     merges: bool = True
-    prefixes: frozenset[str] = field(default=frozenset())
-
-    def __post_init__(self):
-        object.__setattr__(self, "prefixes", frozenset(p[:n] for p in self.pieces for n in range(1, len(p) + 1)))
+    @cached_property
+    def levels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the sorted hashes of the pieces and their beginnings, and what a piece costs (not a number: only a beginning)."""
+        by_length: list[dict[str, float]] = [{} for _ in range(max(map(len, self.pieces), default=0) + 1)]
+        for piece in self.pieces:
+            for n in range(1, len(piece)):
+                by_length[n].setdefault(piece[:n], np.nan)
+        for piece, (score, _) in self.pieces.items():
+            by_length[len(piece)][piece] = -score
+        levels = []
+        for length, costs in enumerate(by_length):
+            hashes = np.zeros(len(costs), np.uint64)
+            codes = _codes("".join(costs)).reshape(len(costs), length) if length else np.zeros((0, 0), np.uint64)
+            for k in range(length):
+                hashes = hashes * _FACTOR + codes[:, k]
+            order = np.argsort(hashes)
+            levels.append((hashes[order], np.array(list(costs.values()), np.float64)[order]))
+        return levels
+
+    @cached_property
+    def ranked(self) -> np.ndarray:
+        return np.unique([-score for score, _ in self.pieces.values()])
+
+    @cached_property
+    def remembered(self) -> dict[str, bytes]:
+        """Words already encoded; a Python worker keeps them from task to task."""
+        return {}
 
     @property
     def word_pattern(self) -> re.Pattern:
@@ -68,41 +97,64 @@ def load_piece_table(model_file: str) -> PieceTable:
     return PieceTable(pieces, [octets[b] for b in range(256)] if octets else None, unknown, outputs, model.trainer_spec.model_type == 2)
 
 
-def lattice(word: str, table: PieceTable) -> list[tuple[float, int, int]]:
-    """Every piece found in a word, as an edge: its score with the sign changed, its start and its end."""
-    edges = []
-    for start in range(len(word)):
-        for end in range(start + 1, len(word) + 1):
-            part = word[start:end]
-            if part not in table.prefixes:
-                break
-            if part in table.pieces:
-                edges.append((-table.pieces[part][0], start, end))
-    return edges
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+
 
+def lattice(words: list[str], table: PieceTable) -> list[list[tuple[int, int]]]:
+    """For each word, an edge (start, end) for every piece found in it, the best score first and then from the left.
 
-def _merged(word: str, edges: list[tuple[float, int, int]]) -> list[int]:
+    All substrings of all words are taken length by length and joined to the pieces of that
+    length by a 64-bit hash; a substring that no piece begins with is not made longer. Single
+    characters are left out of a table that merges, since they are where merging starts.
+    """
+    codes, sizes = _codes("".join(words)), np.array([len(w) for w in words], np.int64)
+    last = np.repeat(np.cumsum(sizes), sizes)
+    starts, hashes = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for length, (known, costs) in enumerate(table.levels[1:], 1):
+        inside = starts + length <= last[starts]
+        starts, hashes = starts[inside], hashes[inside] * _FACTOR + codes[starts[inside] + length - 1]
+        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+        hit = known[at] == hashes
+        starts, hashes, cost = starts[hit], hashes[hit], costs[at[hit]]
+        piece = ~np.isnan(cost)
+        if length > table.merges:
+            found.append((starts[piece], starts[piece] + length, cost[piece]))
+    start, end, cost = map(np.concatenate, zip(*found))
+    word = np.repeat(np.arange(len(words)), sizes)[start]
+    begins = start - (np.cumsum(sizes) - sizes)[word]
+    if sizes.max(initial=0) < 1 << 22:  # one number to sort by
+        rank = np.searchsorted(table.ranked, cost)
+        order = np.argsort((word << 40) | (rank << 22) | begins)
+    else:
+        order = np.lexsort((begins, cost, word))
+    edges = list(zip(begins[order].tolist(), (begins + end - start)[order].tolist()))
+    cuts = np.searchsorted(word[order], np.arange(len(words) + 1)).tolist()
+    return [edges[a:b] for a, b in zip(cuts, cuts[1:])]
+
+
+def _merged(word: str, edges: list[tuple[int, int]]) -> list[int]:
     """Cuts of a word after joining neighbours, best score first and from the left.
 
     A trained piece scores below the pieces that it is built from, so one pass in order of
     score meets each join when its two halves are there.
     """
-    following = list(range(1, len(word) + 1)) + [0]
-    open_at = [True] * len(word)
-    for _, start, end in sorted(edges):
+    following = list(range(1, len(word) + 1))  # where the part that begins here ends; 0 inside a part
+    following.append(0)
+    for start, end in edges:
         middle = following[start]
-        if open_at[start] and middle < end and following[middle] == end:
-            following[start] = end
-            open_at[middle] = False
-    return [i for i, o in enumerate(open_at) if o]
+        if 0 < middle < end and following[middle] == end:
+            following[start], following[middle] = end, 0
+    return [i for i, end in enumerate(following) if end]
 
 
-def _best_path(word: str, edges: list[tuple[float, int, int]]) -> list[int]:
+def _best_path(word: str, edges: list[tuple[int, int]], pieces: dict[str, tuple[float, int]]) -> list[int]:
     """Cuts of a word with the highest sum of scores (Viterbi); a character without a piece costs more than any piece."""
-    worst = max((cost for cost, _, _ in edges), default=0.0) + 10
     into: list[list[tuple[float, int]]] = [[] for _ in range(len(word) + 1)]
-    for cost, start, end in edges:
-        into[end].append((cost, start))
+    for start, end in edges:
+        into[end].append((-pieces[word[start:end]][0], start))
+    worst = max((cost for ends in into for cost, _ in ends), default=0.0) + 10
     best, came = [0.0], [0]
     for end in range(1, len(word) + 1):
         cost, start = min((best[start] + cost, start) for cost, start in into[end] + [(worst, end - 1)])
@@ -115,50 +167,50 @@ def _best_path(word: str, edges: list[tuple[float, int, int]]) -> list[int]:
     return cuts[::-1]
 
 
-def encode_word(word: str, table: PieceTable) -> list[int]:
-    """The ids of a word's pieces; characters without a piece become bytes, or the unknown id."""
-    edges = lattice(word, table)
-    cuts = _merged(word, edges) if table.merges else _best_path(word, edges)
-    ids: list[int] = []
-    for start, end in zip(cuts, cuts[1:] + [len(word)]):
-        part = word[start:end]
-        if part in table.pieces:
-            ids.append(table.pieces[part][1])
-        elif table.byte_ids:
-            ids += [table.byte_ids[b] for b in part.encode()]
-        else:
-            ids.append(table.unknown_id)
-    return ids
-
-
-class _Remembered(dict):
-    """Encoded words as packed 32-bit ids; forgets them all when it is full."""
-
-    def __init__(self, table: PieceTable):
-        super().__init__()
-        self.table = table
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _HELD:
-            self.clear()
-        self[word] = packed = np.array(encode_word(word, self.table), np.int32).tobytes()
-        return packed
+def encode_words(words: list[str], table: PieceTable) -> list[list[int]]:
+    """The ids of each word's pieces; characters without a piece become bytes, or the unknown id."""
+    encoded, pieces = [], table.pieces
+    for word, edges in zip(words, lattice(words, table)):
+        cuts = _merged(word, edges) if table.merges else _best_path(word, edges, pieces)
+        cuts.append(len(word))
+        ids: list[int] = []
+        for start, end in zip(cuts, cuts[1:]):
+            part = word[start:end]
+            if part in pieces:
+                ids.append(pieces[part][1])
+            elif table.byte_ids:
+                ids += [table.byte_ids[b] for b in part.encode()]
+            else:
+                ids.append(table.unknown_id)
+        encoded.append(ids)
+    return encoded
+
+
+def _packed(texts: list[str | None], table: PieceTable) -> list[bytes]:
+    """The ids of each text as packed 32-bit numbers."""
+    find, known = table.word_pattern.findall, table.remembered
+    words = [find(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+    new = list(set(chain.from_iterable(words)).difference(known))
+    if len(known) + len(new) > _HELD:
+        known.clear()
+        new = list(set(chain.from_iterable(words)))
+    known.update(zip(new, (array("i", ids).tobytes() for ids in encode_words(new, table))))
+    return [b"".join(map(known.__getitem__, w)) for w in words]
 
 
 def encode_texts(docs: DataFrame, table: PieceTable, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Return ``doc_id`` and ``ids``, the model's piece ids, for every row.
 
     Whole texts are encoded. Each word is a lattice of the pieces it contains, and the cut is a
-    fold over its edges. Words are encoded once per task while they are remembered. An empty
+    fold over its edges. Words are encoded once while they are remembered. An empty
     text gives an empty list, a null text null. Other columns are not read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches):
-        find, words = shared.value.word_pattern.findall, _Remembered(shared.value)
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            packed = [b"".join(map(words.__getitem__, find(SPACE + t.replace(" ", SPACE)))) if t else b"" for t in texts]
+            packed = [p for at in range(0, len(texts), _TEXTS) for p in _packed(texts[at:at + _TEXTS], shared.value)]
             ends = np.cumsum([0] + [len(p) // 4 for p in packed]).astype(np.int32)
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             ids = pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([t is None for t in texts]))
@@ -175,8 +227,11 @@ def decode_ids(encoded: DataFrame, table: PieceTable) -> DataFrame:
     def run(batches):
         output = shared.value.__getitem__
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(output, ids)).decode("utf-8", "replace").removeprefix(" ")
-                     for ids in batch.column(1).to_pylist()]
+            lists = batch.column(1)
+            ids, sizes = lists.flatten().to_numpy().tolist(), lists.value_lengths().to_pylist()
+            ends = accumulate(n or 0 for n in sizes)
+            texts = [None if n is None else b"".join(map(output, ids[end - n:end])).decode("utf-8", "replace").removeprefix(" ")
+                     for n, end in zip(sizes, ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 
 from cohortkit.llm.jobs import PIECE_MODEL, piece_table
-from cohortkit.llm.pieces import PieceTable, decode_ids, encode_texts, encode_word
+from cohortkit.llm.pieces import PieceTable, decode_ids, encode_texts, encode_words
 
 TEXTS = [None, "", " ", "  a  b ", "Hello, world!", "tab\there\nnew\r\n", "naïve café", "x²." * 3, "日本語のテキスト", "😀 emoji\x00", "a" * 5000,
          "1234.56 km", "<s>not a mark</s>", "éclair", "word " * 30000]
@@ -39,6 +39,6 @@ def test_unigram_takes_the_best_of_all_cuts(word):
                for n in range(len(word)) for cuts in combinations(range(1, len(word)), n)
                for parts in [[word[a:b] for a, b in zip((0, *cuts), (*cuts, len(word)))]]
                if all(p in scores or len(p) == 1 for p in parts))
-    found = encode_word(word, table)
+    found = encode_words([word], table)[0]
     names = {i + 1: p for i, p in enumerate(scores)}
     assert sum(-scores[names[i]] if i else worst for i in found) == pytest.approx(best[0])
