@@ -106,11 +106,21 @@ def earlier_and_later(data: np.ndarray, starts: np.ndarray, length: int) -> tupl
 def _sorted_groups(length: int, keep_first: bool):
     """Find the repeated windows of each group of passages, and list the open ones of groups that were dealt out."""
 
-    def run(batches):
+    def bounded(batches):
+        """The passages of whole groups, about a buffer at a time and in order of place."""
+        held, size = [], 0
         for batch in batches:
-            rows = sorted((tuple(m.values()) for group in batch.column(0).to_pylist() for m in group), key=lambda m: m[:2])
-            if not rows:
-                continue
+            for group in batch.column(0):
+                held += [tuple(m.values()) for m in group.as_py()]
+                size += group.values.field("bytes").nbytes
+                if size > _BUFFER:
+                    yield sorted(held, key=lambda m: m[:2])
+                    held, size = [], 0
+        if held:
+            yield sorted(held, key=lambda m: m[:2])
+
+    def run(batches):
+        for rows in bounded(batches):
             data = np.frombuffer(b"".join(m[4] for m in rows), np.uint8)
             counts = np.array([m[2] for m in rows])
             begins = np.cumsum([0] + [len(m[4]) for m in rows[:-1]])
