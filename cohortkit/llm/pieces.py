@@ -18,9 +18,9 @@ _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _LETTER = r"[^\W\d_²³¹¼-¾]"
 _RUNS = re.compile(f"{SPACE}*{_LETTER}+|{SPACE}*(?:(?!{_LETTER})[^{SPACE}])+|{SPACE}+")
 #: Words whose pieces a Python worker remembers.
-_HELD = 700_000
+_HELD = 300_000
 #: Texts that are cut into words at a time.
-_TEXTS = 500
+_TEXTS = 200
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -228,9 +228,9 @@ def decode_ids(encoded: DataFrame, table: PieceTable) -> DataFrame:
         output = shared.value.__getitem__
         for batch in batches:
             lists = batch.column(1)
-            ids, sizes = lists.flatten().to_numpy().tolist(), lists.value_lengths().to_pylist()
+            ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_pylist()
             ends = accumulate(n or 0 for n in sizes)
-            texts = [None if n is None else b"".join(map(output, ids[end - n:end])).decode("utf-8", "replace").removeprefix(" ")
+            texts = [None if n is None else b"".join(map(output, ids[end - n:end].tolist())).decode("utf-8", "replace").removeprefix(" ")
                      for n, end in zip(sizes, ends)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
