@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,6 +104,11 @@ def earlier_and_later(data: np.ndarray, starts: np.ndarray, length: int) -> tupl
     return earlier, later
 
 
+def _digests(column: pa.Array) -> np.ndarray:
+    """Packed 128-bit digests as rows of two numbers."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, 2)
+
+
 def _sorted_groups(length: int, keep_first: bool):
     """Find the repeated windows of each group of passages, and list the open ones of groups that were dealt out."""
 
@@ -137,14 +143,13 @@ def _sorted_groups(length: int, keep_first: bool):
                     first = rows[own][1] + int(offset[a])
                     found.append((rows[own][0], first, first + stop - a - 1 + length, None))
                     a = stop
-            dealt = np.array([m[3] for m in rows], bool)[owner]
-            for i in np.flatnonzero(dealt & ~gone).tolist():
-                m, o = rows[owner[i]], int(offset[i])
-                found.append((m[0], m[1] + o, m[1] + o + length, xxhash.xxh3_128_digest(m[4][o:o + length])))
-            if keep_first is False and dealt.any():  # one of each repeated window stands for it elsewhere
-                for i in np.flatnonzero(dealt & later & ~earlier).tolist():
-                    m, o = rows[owner[i]], int(offset[i])
-                    found.append((m[0], m[1] + o, m[1] + o + length, xxhash.xxh3_128_digest(m[4][o:o + length])))
+            # the first of each window in a group that was dealt out may still meet one in another part of it
+            unmet = np.array([m[3] for m in rows], bool)[owner] & ~earlier
+            new = np.flatnonzero(unmet & np.append(True, ~unmet[:-1] | (owner[1:] != owner[:-1])))
+            last = np.flatnonzero(unmet & np.append(~unmet[1:] | (owner[1:] != owner[:-1]), True))
+            for a, b in zip(new.tolist(), (last + 1).tolist()):
+                m, o = rows[owner[a]], int(offset[a])
+                found.append((m[0], m[1] + o, None, b"".join(xxhash.xxh3_128_digest(m[4][x:x + length]) for x in range(o, o + b - a))))
             columns = zip(*found) if found else [()] * 4
             yield pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                              ["doc_id", "from", "to", "open"])
@@ -197,9 +202,21 @@ def repeated_spans(docs: DataFrame, length: int = 400, keep_first: bool = True)
                .select("m.cuts.key", "m.cuts.group", F.struct("doc_id", "m.cuts.start", "m.cuts.n", "m.cuts.dealt", F.col("m.bytes").alias("bytes")).alias("m")))
     grouped = members.groupBy("key", "group").agg(F.collect_list("m").alias("members")).select("members")
     sorted_spans = settle(grouped.mapInArrow(_sorted_groups(length, keep_first), "doc_id long, from long, to long, open binary"))
-    opened = sorted_spans.where("open is not null")
-    meets = settle(opened.groupBy("open").agg(F.count_distinct("doc_id", "from").alias("places"), F.min(F.struct("doc_id", "from")).alias("first")).where("places > 1"))
-    across = opened.join(meets, "open")
+    opened = sorted_spans.where("open is not null").select("doc_id", "from", "open")
+    meeting = seen_twice_filter(opened, lambda batch: _digests(batch.column("open"))[:, 0].ravel(), ["open"])
+
+    def meets(batches):
+        for batch in batches:
+            digests, sizes = _digests(batch.column(2)), pa.compute.binary_length(batch.column(2)).to_numpy() // 16
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            start = batch.column(1).to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hit = np.flatnonzero(maybe_repeated(meeting.value, digests[:, 0]))
+            yield pa.RecordBatch.from_arrays([pa.array(batch.column(0).to_numpy()[row[hit]]), pa.array(start[hit]),
+                                              pa.array([d.tobytes() for d in digests[hit]], pa.binary())], ["doc_id", "from", "window"])
+
+    windows = settle(opened.mapInArrow(meets, "doc_id long, from long, window binary"))
+    places = settle(windows.groupBy("window").agg(F.count_distinct("doc_id", "from").alias("places"), F.min(F.struct("doc_id", "from")).alias("first")).where("places > 1"))
+    across = windows.join(places, "window").withColumn("to", F.col("from") + length)
     copies = found.join(settle(pieces.where("copies > 1").select("key", "piece", "first")), ["key", "piece"])
     if keep_first:
         across = across.where(F.struct("doc_id", "from") > F.col("first"))
