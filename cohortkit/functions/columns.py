@@ -117,6 +117,13 @@ def _canonical(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+# JSON drops what is below a millisecond unless the formats ask for it.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def row_digest(schema: T.StructType, names: Sequence[str] | None = None) -> Column:
     """A 256-bit digest of whole rows, equal for rows equal in every column.
 
@@ -130,4 +137,4 @@ def row_digest(schema: T.StructType, names: Sequence[str] | None = None) -> Colu
     wanted = list(names) if names is not None else [f.name for f in schema.fields]
     types = {f.name: f.dataType for f in schema.fields}
     fields = [_canonical(column(n), types[n]).alias(f"c{i}") for i, n in enumerate(wanted)]
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields), _EXACT_TIMES), 256))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import warnings
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortkit import presets
 from cohortkit.functions.columns import strict_iso_date, strict_long_date
-from cohortkit.jobs.common import final, metadata, processed
+from cohortkit.jobs.common import cohort_rules, final, metadata, processed, recodes
 from cohortkit.sources.loader import read_table
 from cohortkit.operators import aggregates, chart_data, integrity, ordering
 from cohortkit.plans import sql
+from cohortkit.plans.cohort import prepare_cohort
 from cohortkit.schema import MEASUREMENT_COLUMNS
 
 
@@ -19,6 +23,24 @@ def diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.group_stats(processed(spark, data_dir, ["finding", "age"]), "finding")
 
 
+def standardized_diagnosis_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and age statistics per finding after the ``standard`` recode rules, largest group first."""
+    rules = replace(cohort_rules(spark, data_dir), recodes=recodes(spark, data_dir, rule_set="standard"))
+    return aggregates.group_stats(prepare_cohort(metadata(spark, data_dir), rules, ["finding", "age"]), "finding")
+
+
+def final_cohort_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULLs in the critical columns and records per age band of the final cohort; warns of any NULL."""
+    cohort = final(spark, data_dir, ["finding", "sex", "age"]).groupBy("finding", "sex", "age", "age_group").count().persist()
+    critical = ["finding", "sex", "age", "age_group"]
+    nulls = cohort.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("count"))), F.lit(0)).alias(c) for c in critical]).first()
+    if any(nulls):
+        warnings.warn(f"the final cohort has NULLs in critical columns: {nulls.asDict()}", stacklevel=2)
+    found = spark.createDataFrame([("null_values", c, nulls[c]) for c in critical], "check_name string, item string, records bigint")
+    bands = cohort.groupBy(F.col("age_group").alias("item")).agg(F.sum("count").alias("records"))
+    return found.union(bands.select(F.lit("age_group"), "item", "records"))
+
+
 def gender_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed-cohort records per sex and finding, ordered by both."""
     return aggregates.group_counts(processed(spark, data_dir, ["sex", "finding"]), ["sex", "finding"])
@@ -156,7 +178,8 @@ def crosstab_finding_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosstab_view_finding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per view (rows) and finding (one column per label, ``null`` for a missing finding)."""
-    return chart_data.pivot_crosstab(processed(spark, data_dir, ["view", "finding"]), "view", "finding")
+    labels = [r[0] for r in metadata(spark, data_dir).select("finding").distinct().collect()]
+    return chart_data.pivot_crosstab(processed(spark, data_dir, ["view", "finding"]), "view", "finding", labels)
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,21 +50,29 @@ def pivot_crosstab(
     df: DataFrame,
     row: str,
     col_name: str,
-    values: Sequence[str] | None = None,
+    values: Sequence[str | None] | None = None,
     null_label: str = "null",
 ) -> DataFrame:
     """Counts of ``row`` x ``col_name`` with one column per label and 0 for empty cells.
 
-    Labels are discovered from the data unless ``values`` is given (discovery is one
-    small distinct job, capped by ``spark.sql.pivotMaxValues``). A NULL label gets the
-    column ``null_label``.
+    Labels are read from the data unless ``values`` gives them. A column is named like its
+    label, and NULL like ``null_label``. File formats ignore case in column names, so a label
+    whose name is taken gets a number after it.
     """
-    labelled = df.select(
-        column(row), F.coalesce(column(col_name), F.lit(null_label)).alias("__label")
-    )
-    grouped = labelled.groupBy(column(row))
-    pivoted = grouped.pivot("__label", list(values) if values is not None else None).count()
-    return pivoted.na.fill(0)
+    if values is None:
+        values = [r[0] for r in df.select(column(col_name)).distinct().collect()]
+    counts = df.groupBy(column(row), column(col_name).alias("__label")).agg(F.count(F.lit(1)).alias("__n"))
+    taken, cells = {row.lower()}, []
+    for label in sorted(set(values), key=lambda v: (v is None, v or "")):
+        base = name = null_label if label is None else label
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{base}_{number}"
+        taken.add(name.lower())
+        hit = F.col("__label").eqNullSafe(F.lit(label))
+        cells.append(F.coalesce(F.sum(F.when(hit, F.col("__n"))), F.lit(0)).cast("long").alias(name))
+    return counts.groupBy(column(row)).agg(*cells) if cells else counts.select(column(row)).distinct()
 
 
 def monthly_series(df: DataFrame, series: str, date: Column, count_col: str = "records") -> DataFrame:
@@ -122,12 +130,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.regr_sxy(xb, xa).alias(f"sxy{i}"),
             F.regr_sxx(xb, xa).alias(f"sxx{i}"),
             F.regr_syy(xb, xa).alias(f"syy{i}"),
+            ((F.min(xa) < F.max(xa)) & (F.min(xb) < F.max(xb))).alias(f"varies{i}"),
         ]
     sums = df.agg(*aggs)
     rows = []
     for i, (a, b) in enumerate(pairs):
         denom = f"sqrt(sxx{i} * syy{i})"
-        corr = f"CAST(CASE WHEN n{i} >= 2 THEN try_divide(sxy{i}, CASE WHEN {denom} > 0 THEN {denom} END) END AS DOUBLE)"
+        corr = f"CAST(CASE WHEN n{i} >= 2 AND varies{i} THEN try_divide(sxy{i}, CASE WHEN {denom} > 0 THEN {denom} END) END AS DOUBLE)"
         rows.append([sql_text(a), sql_text(b), f"CAST(n{i} AS BIGINT)", corr])
     body = ", ".join(expr for row in rows for expr in row)
     return sums.selectExpr(f"stack({len(rows)}, {body}) AS (column_a, column_b, pair_rows, corr)")

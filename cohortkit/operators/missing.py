@@ -34,7 +34,7 @@ def drop_sparse_rows(df: DataFrame, threshold: float) -> DataFrame:
         raise ValueError(f"threshold must lie in [0, 1], got {threshold}")
     if not df.columns:
         return df
-    return df.filter(_null_count(df) <= F.lit(threshold) * F.lit(len(df.columns)))
+    return df.filter(_null_count(df) / F.lit(len(df.columns)) <= F.lit(float(threshold)))
 
 
 def fill_constants(df: DataFrame, fill_values: Mapping[str, object]) -> DataFrame:

@@ -97,6 +97,12 @@ def _numeric(df: DataFrame) -> list[tuple[int, str]]:
     return [(i, f.name) for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.NumericType)]
 
 
+def _spread(c: Column) -> Column:
+    """Sample standard deviation, exactly 0.0 for a constant column whatever the order of summing."""
+    constant = (F.count(c) > 1) & (F.min(c) == F.max(c)) & ~F.isnan(F.max(c)) & (F.abs(F.max(c)) < float("inf"))
+    return F.when(constant, F.lit(0.0)).otherwise(F.stddev_samp(c))
+
+
 def numeric_summary(df: DataFrame) -> DataFrame:
     """Per numeric column: ``value_count`` and mean, sample stddev, min and max as double.
 
@@ -110,7 +116,7 @@ def numeric_summary(df: DataFrame) -> DataFrame:
         aggs += [
             F.count(c).alias(f"k{i}"),
             F.avg(c).alias(f"a{i}"),
-            F.stddev_samp(c).alias(f"s{i}"),
+            _spread(c).alias(f"s{i}"),
             F.min(c).alias(f"lo{i}"),
             F.max(c).alias(f"hi{i}"),
         ]
@@ -141,7 +147,7 @@ def quality_report(df: DataFrame) -> DataFrame:
             d = c.cast("double")
             aggs += [
                 F.avg(d).alias(f"a{i}"),
-                F.stddev_samp(d).alias(f"s{i}"),
+                _spread(d).alias(f"s{i}"),
                 F.min(d).alias(f"lo{i}"),
                 F.max(d).alias(f"hi{i}"),
             ]

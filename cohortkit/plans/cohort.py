@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from cohortkit import presets
 from cohortkit.functions.columns import column, row_digest
-from cohortkit.operators.cleaning import add_age_group, cap_outliers, dedup_rows, validity_filter
+from cohortkit.operators.cleaning import add_age_group, cap_outliers, dedup_rows, recode, validity_filter
 from cohortkit.operators.missing import impute_distributed_median, impute_median
 from cohortkit.schema import NUMERIC_COLUMNS
-from cohortkit.sources.rules import RangeRule, as_range_rules
+from cohortkit.sources.rules import RangeRule, RecodeRule, as_range_rules
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,8 @@ class CohortRules:
 
     ranges: Sequence[RangeRule] = field(default_factory=lambda: as_range_rules(None))
     impute_columns: Sequence[str] = NUMERIC_COLUMNS
+    # Category rules applied to the distinct records, before anything is filled.
+    recodes: Sequence[RecodeRule] = ()
     age_edges: Sequence[float] = presets.AGE_BAND_EDGES
     age_labels: Sequence[str] = presets.AGE_BAND_LABELS
     # "exact": Spark's exact percentile in the same plan (one counter per distinct value,
@@ -72,18 +74,18 @@ def prepare_cohort(
     """Build the processed cohort from raw metadata records.
 
     With ``columns``, only those source columns (plus ``age_group``) are returned and
-    deduplication shuffles only them and the columns the statistics need; the rows
-    are the same as in the full cohort.
+    only they are imputed and cross the deduplication shuffle; the rows are the same
+    as in the full cohort.
     """
     rules = rules or CohortRules()
     impute = [c for c in rules.impute_columns if c in raw.columns]
     if columns is None:
         deduped = dedup_rows(raw)
     else:
-        ruled = [r.column for r in rules.ranges if r.column in raw.columns]
-        keep = list(dict.fromkeys([*columns, *impute, *ruled]))
+        keep = list(dict.fromkeys([*columns, "age"]))  # the age band needs the age
+        impute = [c for c in impute if c in keep]
         deduped = distinct_rows_narrow(raw, keep)
-    filled = rules.fill(deduped, impute)
+    filled = rules.fill(recode(deduped, rules.recodes), impute)
     capped = cap_outliers(filled, rules.ranges)
     banded = add_age_group(capped, edges=rules.age_edges, labels=rules.age_labels)
     if columns is None:

@@ -1,8 +1,7 @@
 """Rule tables: small configuration tables compiled into column expressions.
 
 Range, recode and fill rules arrive as tables next to the data. They describe
-how to clean, not what to clean, so they stay tiny; reading one refuses more than
-``MAX_RULES`` rows rather than pulling a large table onto the driver by mistake.
+how to clean, not what to clean, so they do not grow with it.
 """
 
 from __future__ import annotations
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 
 from cohortkit import presets
 
-MAX_RULES = 1000
-
 
 @dataclass(frozen=True)
 class RangeRule:
@@ -34,22 +31,21 @@ class RecodeRule:
     column: str
     match_kind: str
     pattern: str
-    replacement: str
-
-
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"{what} has more than {MAX_RULES} rows; it is not a rule table")
-    return rows
+    replacement: str | None
 
 
 def range_rules(table: DataFrame) -> list[RangeRule]:
     """Read ``(column_name, lower_bound, upper_bound)`` rows in table order."""
-    rows = _bounded_rows(table.select("column_name", "lower_bound", "upper_bound"), "range rules")
+    rows = table.select("column_name", "lower_bound", "upper_bound").collect()
     return [RangeRule(r.column_name, float(r.lower_bound), float(r.upper_bound)) for r in rows]
 
 
+def value_rules(table: DataFrame) -> list[RecodeRule]:
+    """Read ``(column_name, raw_value, standard_value)`` rows in ``rule_id`` order; a standard value may be NULL."""
+    rows = table.orderBy("rule_id").select("column_name", "raw_value", "standard_value").collect()
+    return [RecodeRule(r.column_name, "equals", r.raw_value, r.standard_value) for r in rows]
+
+
 def default_range_rules() -> list[RangeRule]:
     return [RangeRule(c, float(lo), float(hi)) for c, (lo, hi) in presets.CAPPING_RANGES.items()]
 
@@ -81,7 +77,7 @@ def recode_rules(table: DataFrame, rule_set: str | None = None, match_kind: str
     if match_kind is not None:
         table = table.filter(F.col("match_kind") == match_kind)
     table = table.orderBy("rule_id").select("column_name", "match_kind", "pattern", "replacement")
-    rows = _bounded_rows(table, "recode rules")
+    rows = table.collect()
     return [RecodeRule(r.column_name, r.match_kind, r.pattern, r.replacement) for r in rows]
 
 
@@ -99,7 +95,7 @@ _CONVERTERS = {
 
 def fill_rules(table: DataFrame) -> dict[str, object]:
     """Read ``(column_name, fill_value, value_type)`` rows into a ``{column: value}`` mapping."""
-    rows = _bounded_rows(table.select("column_name", "fill_value", "value_type"), "fill rules")
+    rows = table.select("column_name", "fill_value", "value_type").collect()
     fills: dict[str, object] = {}
     for r in rows:
         convert = _CONVERTERS.get((r.value_type or "string").lower())

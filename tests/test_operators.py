@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cohortkit.functions import age_band, parse_date_text, strict_long_date
+from cohortkit.functions import age_band, parse_date_text, row_digest, strict_long_date
 from cohortkit.operators import aggregates, chart_data, cleaning, missing, profiling
+from cohortkit.plans import CohortRules, prepare_cohort
 from cohortkit.plans.sql import register_table
 from cohortkit.sources.loader import load_dataset
-from cohortkit.sources.rules import RangeRule, RecodeRule
+from cohortkit.sources.rules import RangeRule, RecodeRule, value_rules
 
 AGE_RULE = [RangeRule("age", 0.0, 120.0)]
 
@@ -180,6 +181,43 @@ def test_pivot_crosstab_with_null_and_dotted_labels(spark):
     assert (rows["s"]["null"], rows["s"]["a.b"], rows["s"]["z"]) == (0, 0, 1)
 
 
+def test_pivot_crosstab_can_be_written_whatever_the_labels(spark, tmp_path):
+    labels = ["COVID-19", "covid-19", None, "null", "K"]
+    df = spark.createDataFrame([("r", v) for n, v in enumerate(labels, 1) for _ in range(n)], "k string, v string")
+    chart_data.pivot_crosstab(df, "k", "v").write.parquet(str(tmp_path / "tab"))
+    row = spark.read.parquet(str(tmp_path / "tab")).first().asDict()
+    assert row == {"k": "r", "COVID-19": 1, "K_2": 5, "covid-19_2": 2, "null": 4, "null_2": 3}
+
+
+def test_constant_column_over_several_partitions(spark):
+    df = spark.range(147).repartition(3).selectExpr("1.1D AS a", "cast(id AS double) AS b")
+    assert chart_data.correlation_matrix(df, ["a", "b"]).first()["corr"] is None
+    assert profiling.numeric_summary(df).where("column_name = 'a'").first().stddev == 0.0
+
+
+def test_rows_a_microsecond_apart_are_different(spark):
+    df = spark.sql("SELECT timestamp'2024-01-01 00:00:00.000001' AS t UNION ALL SELECT timestamp'2024-01-01 00:00:00.000002'")
+    assert df.select(row_digest(df.schema)).distinct().count() == 2
+
+
+def test_sparse_row_at_the_threshold_stays(spark):
+    df = spark.range(1).selectExpr(*[f"{'NULL' if i < 29 else 1} AS c{i}" for i in range(100)])
+    assert missing.drop_sparse_rows(df, 0.29).count() == 1
+
+
+def test_more_than_a_thousand_rules(spark):
+    table = spark.range(1001).selectExpr("id AS rule_id", "'c' AS column_name", "'v' || id AS raw_value", "if(id = 1000, NULL, 'same') AS standard_value")
+    df = spark.createDataFrame([("v0",), ("v999",), ("v1000",), ("other",)], "c string")
+    assert [r.c for r in cleaning.recode(df, value_rules(table)).collect()] == ["same", "same", None, "other"]
+
+
+def test_cohort_recodes_before_it_fills(spark):
+    raw = spark.createDataFrame([("COVID", 10), ("COVID", 10), ("COVID-19", 10), ("x", None)], "finding string, age int")
+    rules = CohortRules(recodes=[RecodeRule("finding", "equals", "COVID", "COVID-19")])
+    found = sorted((r.finding, r.age) for r in prepare_cohort(raw, rules, ["finding", "age"]).collect())
+    assert found == [("COVID-19", 10), ("COVID-19", 10), ("x", 10)]
+
+
 def test_correlation_of_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0)], "a double, b double")
     row = chart_data.correlation_matrix(df, ["a", "b"]).first()
