@@ -102,16 +102,14 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
 def _unseen(word: str, model: LanguageModel) -> np.ndarray:
     """Score a word by the longest n-gram known at each position, backing off where there is none."""
     padded = f" {word} "
-    total, found, at = np.zeros(len(model.languages)), 0, 0
-    while at < len(padded):
+    known = []
+    for at in range(len(padded)):
         for length in range(min(LONGEST_GRAM, len(padded) - at), 0, -1):
             row = model.grams.get(padded[at:at + length])
             if row is not None:
-                total += model.gram_scores[row]
-                found += 1
+                known.append(row)
                 break
-        at += 1
-    return total / max(1, found)
+    return model.gram_scores[known].mean(axis=0) if known else np.zeros(len(model.languages))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,12 +136,12 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                 if known:
                     rows, times = np.array(known).T
                     total += times @ model.scores[rows]
-                for word in counts.keys() - model.rows.keys():
-                    if word not in remembered:
-                        if len(remembered) >= _HELD:
-                            remembered.clear()
-                        remembered[word] = _unseen(word, model)
-                    total += counts[word] * remembered[word]
+                unseen = [w for w in counts if w not in model.rows]
+                if len(remembered) >= _HELD:
+                    remembered.clear()
+                remembered.update((w, _unseen(w, model)) for w in unseen if w not in remembered)
+                if unseen:
+                    total += np.array([counts[w] for w in unseen]) @ np.array([remembered[w] for w in unseen])
                 best = int(total.argmax())
                 langs.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
