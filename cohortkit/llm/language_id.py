@@ -99,8 +99,8 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     return LanguageModel(languages, rows, scores, gram_rows, gram_scores)
 
 
-def _unseen(word: str, model: LanguageModel) -> np.ndarray:
-    """Score a word by the longest n-gram known at each position, backing off where there is none."""
+def _unseen(word: str, model: LanguageModel) -> list[int]:
+    """Describe a word by the longest n-gram known at each position, backing off where there is none."""
     padded = f" {word} "
     known = []
     for at in range(len(padded)):
@@ -109,7 +109,7 @@ def _unseen(word: str, model: LanguageModel) -> np.ndarray:
             if row is not None:
                 known.append(row)
                 break
-    return model.gram_scores[known].mean(axis=0) if known else np.zeros(len(model.languages))
+    return known
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,8 +140,13 @@ def predict_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_i
                 if len(remembered) >= _HELD:
                     remembered.clear()
                 remembered.update((w, _unseen(w, model)) for w in unseen if w not in remembered)
-                if unseen:
-                    total += np.array([counts[w] for w in unseen]) @ np.array([remembered[w] for w in unseen])
+                rows, shares = [], []  # a word scores the mean of its n-grams
+                for word in unseen:
+                    if found := remembered[word]:
+                        rows += found
+                        shares += [counts[word] / len(found)] * len(found)
+                if rows:
+                    total += np.array(shares) @ model.gram_scores[rows]
                 best = int(total.argmax())
                 langs.append(model.languages[best])
                 scores.append(float(1 / np.exp(total - total[best]).sum()))
