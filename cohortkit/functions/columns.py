@@ -94,6 +94,25 @@ def strict_iso_date(text: Column) -> Column:
     return F.when(shape, F.try_to_date(text, "yyyy-MM-dd"))
 
 
+def study_month(text: Column) -> tuple[Column, Column]:
+    """Year and month of a date in any of its spellings, else NULL.
+
+    Read are ``March 5, 2020``, ``Mar 05, 2020``, ``2020-03-05``, ``03/05/2020`` (month first),
+    ``March 2020`` and ``2020``, which has no month. A complete date must exist in the calendar.
+    """
+    short = [m[:3] for m in presets.MONTH_NAMES]
+    named = rf"^({'|'.join([*presets.MONTH_NAMES, *short])})(?: ([0-9]{{1,2}}),)? ([0-9]{{4}})\z"
+    name, day, year = (F.regexp_extract(text, named, k) for k in (1, 2, 3))
+    month = F.array_position(F.array(*map(F.lit, short)), F.substring(name, 1, 3)).cast("int")
+    complete = (F.when(day != "", F.concat_ws("-", year, F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0")))
+                .when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)))
+                .when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text))
+    date = F.try_to_date(complete, "yyyy-MM-dd")
+    only_month = (name != "") & (day == "")
+    return (F.when(only_month, year.try_cast("int")).when(text.rlike(r"^[0-9]{4}\z"), text.try_cast("int")).otherwise(F.year(date)),
+            F.when(only_month, month).otherwise(F.month(date)))
+
+
 def trim_trailing_space(text: Column) -> Column:
     """Drop trailing ASCII white space; an empty result becomes NULL."""
     trimmed = F.rtrim(text, F.lit(_TRAILING_SPACE))

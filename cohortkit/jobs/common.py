@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortkit.plans.cohort import VALIDITY_COLUMNS, CohortRules, final_cohort, prepare_cohort
 from cohortkit.sources.loader import read_table
-from cohortkit.sources.rules import RangeRule, fill_rules, range_rules, recode_rules
+from cohortkit.sources.rules import RangeRule, fill_rules, range_rules, recode_rules, value_rules
 
 METADATA = "xray_metadata"
 SUBMISSIONS = "metadata_csv_lines"
@@ -30,6 +31,11 @@ def recodes(spark: SparkSession, data_dir: str, rule_set: str | None = None, mat
     return recode_rules(read_table(spark, data_dir, "recode_rules"), rule_set, match_kind)
 
 
+def values(spark: SparkSession, data_dir: str, columns: Sequence[str]):
+    """The standard values of the named columns, in the order in which they apply."""
+    return value_rules(read_table(spark, data_dir, "value_rules").where(F.col("column_name").isin(*columns)))
+
+
 def fills(spark: SparkSession, data_dir: str) -> dict[str, object]:
     return fill_rules(read_table(spark, data_dir, "fill_rules"))
 

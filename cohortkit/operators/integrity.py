@@ -4,6 +4,8 @@ and the patients that dominate a table."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,3 +91,40 @@ def value_profile(df: DataFrame, columns: Sequence[str], name_col: str = "flag")
     )
     long = df.select(cells.alias("e")).select(f"e.{name_col}", "e.value")
     return long.groupBy(name_col, "value").agg(F.count(F.lit(1)).alias("records"))
+
+
+def changed_columns(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For keys with several distinct rows, the columns in which these versions differ.
+
+    One row per key and ``column_name``: ``versions``, ``distinct_values`` (NULL counts as
+    one) and ``version_values``, the others as text. Only rows of such keys are compared in full.
+    """
+    keys = [column(k) for k in key]
+    several = df.groupBy(*keys).agg(F.min(row_digest(df.schema)).alias("__a"), F.max(row_digest(df.schema)).alias("__b")).where("__a <> __b")
+    several = several.select(*[column(k).alias(f"__k{i}") for i, k in enumerate(key)])
+    same = reduce(and_, [column(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(key)])
+    versions = df.join(several, same, "left_semi").dropDuplicates()
+    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), column(c).cast("string").alias("value")) for c in df.columns]))
+    found = versions.select(*keys, cells.alias("__c")).groupBy(*keys, F.col("__c.column_name").alias("column_name")).agg(
+        F.count(F.lit(1)).alias("versions"), F.collect_set("__c.value").alias("version_values"), F.count("__c.value").alias("__present"))
+    distinct = F.size("version_values") + (F.col("__present") < F.col("versions")).cast("int")
+    return found.withColumn("distinct_values", distinct.cast("long")).where("distinct_values > 1").select(
+        *keys, "column_name", "versions", "distinct_values", "version_values")
+
+
+def hierarchy_counts(df: DataFrame, path: str) -> DataFrame:
+    """Count rows at every node of slash-separated paths; rows without a path are left out.
+
+    ``records`` are the rows below or at the node, ``own_records`` those at it, and
+    ``percent_of_parent`` relates them to the node above, or to all rows at the first level.
+    """
+    paths = df.where(column(path).isNotNull()).groupBy(column(path).alias("path")).agg(F.count(F.lit(1)).alias("n"))
+    parts = F.split("path", "/")
+    levels = paths.select("path", "n", parts.alias("parts"), F.explode(F.sequence(F.lit(1), F.size(parts))).alias("level"))
+    node = levels.withColumn("node", F.array_join(F.slice("parts", 1, F.col("level")), "/"))
+    nodes = node.groupBy("node", "level").agg(F.sum("n").alias("records"), F.sum(F.when(F.col("node") == F.col("path"), F.col("n")).otherwise(0)).alias("own_records"))
+    above = nodes.select(F.col("node").alias("parent"), F.col("records").alias("of"))
+    parent = F.when(F.col("level") > 1, F.regexp_replace("node", "/[^/]*\\z", ""))
+    whole = paths.agg(F.sum("n").alias("n")).scalar()
+    return nodes.withColumn("parent", parent).join(above, "parent", "left").select(
+        "node", "level", "records", "own_records", (F.col("records") * 100.0 / F.coalesce("of", whole)).alias("percent_of_parent"))
