@@ -632,17 +632,39 @@ FROM xray_metadata GROUP BY patientid ORDER BY images DESC, records DESC, patien
 """
 
 
-_FOLD_FROM = "áéíóúàèìòùäëïöüâêîôûñÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛÑ\u2010\u2011\u2012\u2013\u2014"
-_FOLD_TO = "aeiouaeiouaeiouaeiounAEIOUAEIOUAEIOUAEIOUN-----"
+_FOLD_FROM = "\u2010\u2011\u2012\u2013\u2014"
+_FOLD_TO = "-----"
 
 FINDING_LABEL_VARIANTS_SQL = f"""
 WITH counts AS (
-  SELECT finding, count(*) AS records, lower(trim(translate(finding, '{_FOLD_FROM}', '{_FOLD_TO}'))) AS label_key
+  SELECT finding, count(*) AS records, lower(trim(translate(finding, '{_FOLD_FROM}', '{_FOLD_TO}'))) AS key
   FROM xray_metadata WHERE finding IS NOT NULL GROUP BY finding
-),
-keyed AS (SELECT *, count(*) OVER (PARTITION BY label_key) AS variant_count FROM counts)
-SELECT label_key, finding, CAST(records AS BIGINT) AS records, CAST(variant_count AS BIGINT) AS variant_count
-FROM keyed WHERE variant_count > 1
+)
+SELECT min(key) OVER same AS label_key, finding, CAST(records AS BIGINT) AS records, CAST(count(*) OVER same AS BIGINT) AS variant_count
+FROM counts WINDOW same AS (PARTITION BY strip_accents(key)) QUALIFY variant_count > 1
+"""
+
+APPLY_RECORD_UPDATES_SQL = """
+WITH latest AS (
+  SELECT * FROM record_updates
+  QUALIFY row_number() OVER (PARTITION BY patientid, filename ORDER BY received_at DESC, update_id DESC) = 1
+)
+SELECT * FROM xray_metadata x
+WHERE NOT EXISTS (SELECT 1 FROM latest u WHERE u.patientid = x.patientid AND u.filename = x.filename)
+UNION ALL SELECT * EXCLUDE (update_id, received_at) FROM latest
+"""
+
+PATIENT_COURSES_SQL = """
+WITH readings AS (
+  UNPIVOT (SELECT DISTINCT * FROM xray_metadata)
+  ON temperature, "pO2_saturation", leukocyte_count, neutrophil_count, lymphocyte_count INTO NAME measurement VALUE v
+), days AS (
+  SELECT patientid, measurement, "offset" AS d, avg(v) AS v, count(*) AS n FROM readings
+  WHERE "offset" IS NOT NULL AND NOT isnan(v) GROUP BY ALL
+)
+SELECT patientid, measurement, min(d) AS first_day, max(d) AS last_day, arg_min(v, d) AS first_value, arg_max(v, d) AS last_value,
+       CAST(sum(n) AS BIGINT) AS readings
+FROM days GROUP BY patientid, measurement HAVING count(*) > 1
 """
 
 _FLAGS = (
@@ -734,6 +756,8 @@ _EXPECTED = {
         "conflicting_image_records": CONFLICTING_IMAGE_RECORDS_SQL,
         "distinct_patients_per_finding": DISTINCT_PATIENTS_PER_FINDING_SQL,
         "top_patients_by_images": TOP_PATIENTS_BY_IMAGES_SQL,
+    "apply_record_updates": APPLY_RECORD_UPDATES_SQL,
+    "patient_courses": PATIENT_COURSES_SQL,
     "finding_label_variants": FINDING_LABEL_VARIANTS_SQL,
     "clinical_flag_values": CLINICAL_FLAG_VALUES_SQL,
     "clinical_flags_standardized": CLINICAL_FLAGS_STANDARDIZED_SQL,

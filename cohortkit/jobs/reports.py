@@ -141,16 +141,17 @@ ORDER BY records DESC, finding
 """
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run an example statement against the registered ``patients`` and ``range_rules`` views."""
-    sql.register_table(processed(spark, data_dir), presets.COHORT_VIEW, replace=True)
+def adhoc_sql(spark: SparkSession, data_dir: str, statement: str | None = None, limit: int | None = None) -> DataFrame:
+    """Run a statement, by default an example, against the ``patients`` and ``range_rules`` views."""
+    columns = None if statement else ["finding", "temperature"]
+    sql.register_table(processed(spark, data_dir, columns), presets.COHORT_VIEW, replace=True)
     sql.register_table(read_table(spark, data_dir, "range_rules"), "range_rules", replace=True)
-    return sql.execute_query(spark, ADHOC_EXAMPLE_SQL, limit=None)
+    return sql.execute_query(spark, statement or ADHOC_EXAMPLE_SQL, limit)
 
 
 def standard_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five standard questions over the registered cohort, as one long table."""
-    sql.register_table(processed(spark, data_dir), presets.COHORT_VIEW, replace=True)
+    sql.register_table(processed(spark, data_dir, ["finding", "sex", "age", "date", "view"]), presets.COHORT_VIEW, replace=True)
     return sql.bundle(sql.standard_analytics(spark, presets.COHORT_VIEW))
 
 

@@ -50,21 +50,21 @@ def top_entities(
     return counts.orderBy(F.col("images").desc(), F.col("records").desc(), column(entity).asc_nulls_last()).limit(k)
 
 
-# Characters folded when comparing label spellings: accented vowels and n to their
-# plain letters, and the Unicode hyphen and dash family to an ASCII hyphen.
-FOLD_FROM = "áéíóúàèìòùäëïöüâêîôûñÁÉÍÓÚÀÈÌÒÙÄËÏÖÜÂÊÎÔÛÑ\u2010\u2011\u2012\u2013\u2014"
-FOLD_TO = "aeiouaeiouaeiouaeiounAEIOUAEIOUAEIOUAEIOUN-----"
+# The Unicode hyphens and dashes that stand for an ASCII hyphen.
+DASHES = "\u2010\u2011\u2012\u2013\u2014"
 
 
 def label_key(c):
-    """A spelling-insensitive key: accents and dashes folded, surrounding space trimmed, lower case."""
-    return F.lower(F.trim(F.translate(c, FOLD_FROM, FOLD_TO)))
+    """A label with plain dashes, without surrounding space, in lower case."""
+    return F.lower(F.trim(F.translate(c, DASHES, "-" * len(DASHES))))
 
 
 def label_variants(df: DataFrame, col_name: str = "finding") -> DataFrame:
     """Labels written in more than one way: ``label_key``, the exact ``finding`` text,
     its ``records`` and ``variant_count``, the spellings sharing the key.
 
+    Keys that differ only in accents are one; the first in binary order stands for them.
+
     The counts per exact label are partially aggregated first; only the (small)
     label table is then windowed by key, so the dominant label costs one row.
     """
@@ -74,7 +74,8 @@ def label_variants(df: DataFrame, col_name: str = "finding") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"))
         .withColumn("label_key", label_key(F.col(col_name)))
     )
-    spellings = counts.withColumn("variant_count", F.count(F.lit(1)).over(Window.partitionBy("label_key")))
+    alike = Window.partitionBy(F.collate("label_key", "UNICODE_CI_AI"))
+    spellings = counts.withColumns({"variant_count": F.count(F.lit(1)).over(alike), "label_key": F.min("label_key").over(alike)})
     return spellings.filter(F.col("variant_count") > 1).select(
         "label_key", col_name, F.col("records").cast("long"), F.col("variant_count").cast("long")
     )

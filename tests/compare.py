@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("xray_metadata", "metadata_csv_lines", "range_rules", "recode_rules", "fill_rules")
+TABLES = ("xray_metadata", "metadata_csv_lines", "range_rules", "recode_rules", "fill_rules", "record_updates", "value_rules")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
