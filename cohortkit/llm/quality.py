@@ -100,13 +100,24 @@ def _sigmoid(x):
 
 
 def _weigh(columns: np.ndarray, truth: np.ndarray) -> np.ndarray:
-    """Weights of a small logistic regression by Newton's method, held near equal shares by a weak penalty."""
+    """Weights of a small logistic regression by Newton's method, held near equal shares by a weak penalty.
+
+    A step that would raise the loss is halved: with few rows, whole steps can run away.
+    """
     start = np.append(np.full(len(columns) - 1, 1 / (len(columns) - 1)), 0.0)
+
+    def loss(weights: np.ndarray) -> float:
+        logits = weights @ columns
+        return (np.logaddexp(0, logits) - truth * logits).sum() + 0.25 * ((weights - start) ** 2).sum()
+
     weights = start
     for _ in range(50):
         p = _sigmoid(weights @ columns)
         slope = columns @ (p - truth) + 0.5 * (weights - start)
-        weights = weights - np.linalg.solve((columns * (p * (1 - p))) @ columns.T + 0.5 * np.eye(len(start)), slope)
+        step = np.linalg.solve((columns * (p * (1 - p))) @ columns.T + 0.5 * np.eye(len(start)), slope)
+        while np.abs(step).max() > 1e-9 and loss(weights - step) > loss(weights):
+            step = step / 2
+        weights = weights - step
     return weights
 
 
