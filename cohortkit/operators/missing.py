@@ -1,6 +1,7 @@
 """Missing-value handling: dropping sparse or incomplete rows, constant fills and imputation.
 
-Statistics for every column come from one aggregate. They reach the rows through a
+Statistics for every column come from one aggregate, exact medians from one distributed
+sort of the counted values. They reach the rows through a
 scalar subquery, which Spark runs once and inlines as a constant, so no values pass
 through the driver and no join is needed.
 """
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortkit.functions.columns import column, nan_to_null
+from cohortkit.operators.ordering import running_totals
 from cohortkit.schema import numeric_columns
+from cohortkit.workspace import stored
 
-STRATEGIES = ("median", "distributed_median", "mean", "mode", "zero", "drop", "approx_median")
+STRATEGIES = ("median", "mean", "mode", "zero", "drop", "approx_median")
 
 
 def _null_count(df: DataFrame) -> Column:
@@ -102,37 +105,21 @@ def impute_zero(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     ) if targets else df
 
 
-def impute_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fill NULL and NaN with the exact median of the column's other values.
-
-    An even count takes the mean of the two middle values; integer columns truncate
-    it toward zero. A column without values stays NULL. Spark's exact percentile
-    keeps one counter per distinct value and merges them in one task per column,
-    which suits measured quantities; for columns with very many distinct values use
-    :func:`impute_distributed_median` (exact, fully distributed) or
-    :func:`impute_approx_median` (bounded sketch).
-    """
-    targets = _targets(df, columns)
-    return _fill_from(df, targets, {n: F.median(_clean(n, t)) for n, t in targets})
-
-
 def impute_mean(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Fill NULL and NaN with the column mean, truncated toward zero for integers."""
     targets = _targets(df, columns)
     return _fill_from(df, targets, {n: F.avg(_clean(n, t)) for n, t in targets})
 
 
-def distributed_medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Exact medians ``(column_name, median)`` without gathering a column's values in one task.
+def medians(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Exact medians (``column_name``, ``median``) without gathering a column's values in one task.
 
     Values are counted per ``(column, value)`` (partially aggregated), the count table
     is sorted by column and value with running totals (see
     :func:`cohortkit.operators.ordering.running_totals`), and the one or two values at
     the middle ranks are picked; an even count averages them. Values are compared as
-    doubles, which is exact for integers up to 2**53. Columns without values get NULL.
+    doubles, which is exact for integers up to 2**53. Columns without values have no row.
     """
-    from cohortkit.operators.ordering import running_totals
-
     targets = _targets(df, columns)
     cells = F.explode(
         F.array(*[F.struct(F.lit(n).alias("column_name"), _clean(n, t).cast("double").alias("value")) for n, t in targets])
@@ -148,27 +135,28 @@ def distributed_medians(df: DataFrame, columns: Sequence[str] | None = None) ->
     high_rank = F.ceil((F.col("total") - 1) / 2)
     holds_low = (first <= low_rank) & (low_rank < first + F.col("n"))
     holds_high = (first <= high_rank) & (high_rank < first + F.col("n"))
-    picked = placed.filter(holds_low | holds_high).groupBy("column_name").agg(
+    return placed.filter(holds_low | holds_high).groupBy("column_name").agg(
         ((F.max(F.when(holds_low, F.col("value"))) + F.max(F.when(holds_high, F.col("value")))) / 2).alias("median")
     )
-    names = df.sparkSession.createDataFrame([(n,) for n, _ in targets], "column_name string")
-    return names.join(picked, "column_name", "left")
 
 
-def impute_distributed_median(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Fill NULL and NaN with exact medians computed by :func:`distributed_medians`.
+def impute_median(
+    df: DataFrame, columns: Sequence[str] | None = None, measured: DataFrame | None = None
+) -> DataFrame:
+    """Fill NULL and NaN with the exact median of the column's other values.
 
-    Same result as :func:`impute_median`; use it when a column may hold too many
-    distinct values for one task. It runs its sort eagerly (a checkpoint) when called.
+    An even count takes the mean of the two middle values; integer columns truncate
+    it toward zero. A column without values stays NULL. The medians are those of
+    ``measured``, by default ``df`` itself; a caller that has the same values in
+    narrower rows passes these. They are computed when this is called.
     """
     targets = _targets(df, columns)
     if not targets:
         return df
-    medians = distributed_medians(df, [n for n, _ in targets])
-    lookup = medians.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median"))).alias("m"))
-    scalar = lookup.scalar()
+    found = stored(medians(df if measured is None else measured, [n for n, _ in targets]))
+    lookup = found.agg(F.map_from_entries(F.collect_list(F.struct("column_name", "median"))).alias("m")).scalar()
     return df.withColumns(
-        {n: F.coalesce(_clean(n, t), F.try_element_at(scalar, F.lit(n)).cast(t)) for n, t in targets}
+        {n: F.coalesce(_clean(n, t), F.try_element_at(lookup, F.lit(n)).cast(t)) for n, t in targets}
     )
 
 
@@ -239,8 +227,7 @@ def impute_mode(df: DataFrame, columns: Sequence[str] | None = None, ignore_null
 
 
 def impute(df: DataFrame, strategy: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Apply one strategy: ``median``, ``distributed_median``, ``mean``, ``mode``, ``zero``,
-    ``approx_median`` or ``drop``."""
+    """Apply one strategy: ``median``, ``mean``, ``mode``, ``zero``, ``approx_median`` or ``drop``."""
     if strategy == "median":
         return impute_median(df, columns)
     if strategy == "mean":
@@ -251,8 +238,6 @@ def impute(df: DataFrame, strategy: str, columns: Sequence[str] | None = None) -
         return impute_zero(df, columns)
     if strategy == "approx_median":
         return impute_approx_median(df, columns)
-    if strategy == "distributed_median":
-        return impute_distributed_median(df, columns)
     if strategy == "drop":
         return drop_incomplete_rows(df)
     raise ValueError(f"unknown strategy {strategy!r}; use one of {STRATEGIES}")

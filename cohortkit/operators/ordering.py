@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortkit.workspace import shared_root
+from cohortkit.workspace import stored
 
 
 def sort_with_positions(df: DataFrame, order: Sequence[Column], position_col: str = "row_pos") -> DataFrame:
@@ -20,13 +20,11 @@ def sort_with_positions(df: DataFrame, order: Sequence[Column], position_col: st
     sorted rows are checkpointed to the session's checkpoint folder first, so both
     passes see the same partitions even if an executor is lost.
     """
-    sorted_rows = (
+    sorted_rows = stored(
         df.orderBy(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__id", F.monotonically_increasing_id())
     )
-    shared_root(df.sparkSession)
-    sorted_rows = sorted_rows.checkpoint(eager=True)
     sizes = sorted_rows.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"), F.min("__id").alias("__first"))
     offsets = sizes.withColumn(
         "__offset",
@@ -49,14 +47,12 @@ def running_totals(df: DataFrame, order: Sequence[Column], weight: Column, total
     partition its offset, and a window inside each partition adds the rows before.
     No task ever holds more than one partition.
     """
-    rows = (
+    rows = stored(
         df.withColumn("__w", weight)
         .orderBy(*order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__id", F.monotonically_increasing_id())
     )
-    shared_root(df.sparkSession)
-    rows = rows.checkpoint(eager=True)
     sizes = rows.groupBy("__part").agg(F.sum("__w").alias("__size"))
     offsets = sizes.select(
         "__part",

@@ -12,7 +12,6 @@ test.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -22,9 +21,10 @@ from pyspark.sql import functions as F
 from cohortkit import presets
 from cohortkit.functions.columns import column, row_digest
 from cohortkit.operators.cleaning import add_age_group, cap_outliers, dedup_rows, recode, validity_filter
-from cohortkit.operators.missing import impute_distributed_median, impute_median
+from cohortkit.operators.missing import impute_median
 from cohortkit.schema import NUMERIC_COLUMNS
 from cohortkit.sources.rules import RangeRule, RecodeRule, as_range_rules
+from cohortkit.workspace import stored
 
 
 @dataclass(frozen=True)
@@ -37,18 +37,6 @@ class CohortRules:
     recodes: Sequence[RecodeRule] = ()
     age_edges: Sequence[float] = presets.AGE_BAND_EDGES
     age_labels: Sequence[str] = presets.AGE_BAND_LABELS
-    # "exact": Spark's exact percentile in the same plan (one counter per distinct value,
-    # merged per column); "distributed": the same exact medians from range-partitioned
-    # running totals, for columns with very many distinct values.
-    median_method: str = "exact"
-
-    def fill(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Median-fill ``columns`` of ``df`` with the configured method."""
-        if self.median_method == "exact":
-            return impute_median(df, columns)
-        if self.median_method == "distributed":
-            return impute_distributed_median(df, columns)
-        raise ValueError(f"unknown median method {self.median_method!r}; use 'exact' or 'distributed'")
 
 
 def distinct_rows_narrow(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -56,10 +44,7 @@ def distinct_rows_narrow(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     Rows are compared on the kept columns plus a digest of all other columns, so the
     shuffle carries the digest and the kept columns instead of every column;
-    free-text columns a report does not read never cross the network. Grouping on
-    every carried column keeps the aggregate a plain hash aggregate and stops column
-    pruning from changing it, so a statistics subquery over the same rows reuses the
-    shuffle instead of repeating it.
+    free-text columns a report does not read never cross the network.
     """
     rest = [c for c in raw.columns if c not in set(keep)]
     if not rest:
@@ -75,17 +60,19 @@ def prepare_cohort(
 
     With ``columns``, only those source columns (plus ``age_group``) are returned and
     only they are imputed and cross the deduplication shuffle; the rows are the same
-    as in the full cohort.
+    as in the full cohort. These narrow rows are stored, since the medians need them
+    before the report does. Whole rows are not: their medians come from narrow rows.
     """
     rules = rules or CohortRules()
     impute = [c for c in rules.impute_columns if c in raw.columns]
     if columns is None:
-        deduped = dedup_rows(raw)
+        deduped = recode(dedup_rows(raw), rules.recodes)
+        measured = recode(distinct_rows_narrow(raw, impute), rules.recodes)
     else:
         keep = list(dict.fromkeys([*columns, "age"]))  # the age band needs the age
         impute = [c for c in impute if c in keep]
-        deduped = distinct_rows_narrow(raw, keep)
-    filled = rules.fill(recode(deduped, rules.recodes), impute)
+        measured = deduped = recode(stored(distinct_rows_narrow(raw, keep)), rules.recodes)
+    filled = impute_median(deduped, impute, measured)
     capped = cap_outliers(filled, rules.ranges)
     banded = add_age_group(capped, edges=rules.age_edges, labels=rules.age_labels)
     if columns is None:
@@ -94,17 +81,8 @@ def prepare_cohort(
 
 
 def final_cohort(processed: DataFrame) -> DataFrame:
-    """Keep processed records with ``0 < age < 120`` and finding, sex and age present.
-
-    The rows entering the filter are observed as a metric named
-    ``cohort_validity_input_<id>`` (reported to query listeners; the id keeps names
-    unique when one plan holds several cohorts). The observation also keeps the filter above the
-    deduplication: pushed below it, the filter would give the main branch a plan of
-    its own, and the statistics subquery could no longer share its scan and shuffle.
-    """
-    name = f"cohort_validity_input_{uuid.uuid4().hex[:8]}"
-    observed = processed.observe(name, F.count(F.lit(1)).alias("rows"))
-    return validity_filter(observed)
+    """Keep processed records with ``0 < age < 120`` and finding, sex and age present."""
+    return validity_filter(processed)
 
 
 VALIDITY_COLUMNS = tuple(presets.REQUIRED_COLUMNS)
@@ -126,12 +104,12 @@ def processed_quality_metrics(raw: DataFrame, rules: CohortRules | None = None)
     changed = list(dict.fromkeys([*impute, *ruled]))
     rest = [c for c in raw.columns if c not in set(changed)]
     rest_nulls = sum([column(c).isNull().cast("int") for c in rest][1:], column(rest[0]).isNull().cast("int")) if rest else F.lit(0)
-    narrow = raw.select(
+    narrow = stored(raw.select(
         row_digest(raw.schema, rest).alias("__rest"),
         rest_nulls.alias("__rest_nulls"),
         *[column(c) for c in changed],
-    ).dropDuplicates()
-    processed = cap_outliers(rules.fill(narrow, impute), rules.ranges)
+    ).dropDuplicates())
+    processed = cap_outliers(impute_median(narrow, impute), rules.ranges)
     width = len(raw.columns)
     null_cells = sum([column(c).isNull().cast("long") for c in changed], F.col("__rest_nulls").cast("long"))
     totals = processed.agg(F.count(F.lit(1)).alias("rows"), F.sum(null_cells).alias("nulls"))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PRODUCT_DIR = "cohortkit"
 
@@ -49,6 +49,12 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep its rows in the shared folder, where every later step reads them."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """A stable location for a named output table; rerunning a job replaces it."""
     return os.path.join(shared_root(spark), _PRODUCT_DIR, "tables", name)

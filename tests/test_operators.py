@@ -268,28 +268,27 @@ def test_error_paths(spark):
         register_table(df, "cohortkit_test_view", replace=False)
 
 
-def test_distributed_median_matches_hand_values(spark):
+def test_medians_match_hand_values(spark):
     df = spark.createDataFrame(
         [(1, 1.0), (4, float("nan")), (None, 4.0), (4, None), (-3, 2.0)], "i int, d double"
     )
-    got = {r.column_name: r.median for r in missing.distributed_medians(df).collect()}
+    got = {r.column_name: r.median for r in missing.medians(df).collect()}
     assert got == {"i": 2.5, "d": 2.0}
-    filled = missing.impute(df, "distributed_median").collect()
+    filled = missing.impute(df, "median").collect()
     assert [(r.i, r.d) for r in filled] == [(1, 1.0), (4, 2.0), (2, 4.0), (4, 2.0), (-3, 2.0)]
 
 
-def test_cohort_medians_agree_across_methods(spark, small_dir):
-    from dataclasses import replace
-
+def test_cohort_medians_are_those_of_the_distinct_rows(spark):
     from cohortkit.plans.cohort import CohortRules, prepare_cohort
-    from compare import row_multiset
 
-    raw = spark.read.parquet(f"{small_dir}/xray_metadata.parquet")
-    exact = prepare_cohort(raw, CohortRules(), ["finding", "age", "temperature"])
-    distributed = prepare_cohort(raw, replace(CohortRules(), median_method="distributed"), ["finding", "age", "temperature"])
-    assert row_multiset(exact.collect()) == row_multiset(distributed.collect())
-    with pytest.raises(ValueError):
-        replace(CohortRules(), median_method="mean").fill(raw, ["age"])
+    raw = spark.createDataFrame(
+        [("a", 10, "x"), ("a", 10, "x"), ("a", 10, "x"), ("b", 30, "x"), ("b", 40, "y"), ("c", None, "z")],
+        "finding string, age int, note string",
+    )
+    for columns in (None, ["finding", "age"]):
+        cohort = prepare_cohort(raw, CohortRules(), columns)
+        assert sorted((r.finding, r.age) for r in cohort.collect()) == [("a", 10), ("b", 30), ("b", 40), ("c", 30)]
+        assert "percentile" not in cohort._jdf.queryExecution().toString()
 
 
 def test_reports_handle_awkward_column_names(spark):

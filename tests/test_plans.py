@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortkit.operators import profiling
+from cohortkit.plans.cohort import distinct_rows_narrow
 from jobs_by_name import JOBS
 
 WRITING = {
@@ -62,11 +63,17 @@ def test_reports_do_not_shuffle_free_text(spark, small_dir, name):
 
 
 @pytest.mark.parametrize("name", ["diagnosis_summary", "finding_frequencies", "global_age_stats", "top_ages_per_finding"])
-def test_statistics_subquery_reuses_the_dedup_shuffle(spark, small_dir, name):
-    plan = executed(JOBS[name](spark, small_dir))
-    final = plan.split("== Initial Plan ==")[0]
-    assert "ReusedExchange" in final
-    assert "PushedFilters: [IsNotNull(finding)" not in final
+def test_medians_and_report_share_one_deduplication(spark, small_dir, name):
+    plan = executed(JOBS[name](spark, small_dir)).split("== Initial Plan ==")[0]
+    assert "Scan ExistingRDD" in plan
+    assert "FileScan" not in plan
+
+
+def test_deduplication_for_a_report_leaves_free_text_behind(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/xray_metadata.parquet")
+    exchanges = [line for line in executed(distinct_rows_narrow(raw, ["finding", "age"])).splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges
+    assert not any("clinical_notes" in line for line in exchanges)
 
 
 def _scans_and_exchanges(df):

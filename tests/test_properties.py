@@ -63,12 +63,12 @@ def test_results_do_not_depend_on_partitioning(spark, data):
 
 @SETTINGS
 @given(rows)
-def test_distributed_median_equals_exact_median(spark, data):
+def test_medians_equal_the_exact_percentile(spark, data):
     from pyspark.sql import functions as F
 
     df = spark.createDataFrame(data, SCHEMA).repartition(3)
-    got = {r.column_name: r.median for r in missing.distributed_medians(df, ["age", "t"]).collect()}
+    got = {r.column_name: r.median for r in missing.medians(df, ["age", "t"]).collect()}
     exact = df.agg(
         F.median("age").alias("age"), F.median(F.nanvl("t", F.lit(None).cast("double"))).alias("t")
     ).first()
-    assert got == {"age": exact.age, "t": exact.t}
+    assert got == {c: m for c, m in exact.asDict().items() if m is not None}
