@@ -16,7 +16,10 @@ from cohortkit.llm.tables import settle
 BLOCK = 512
 NEIGHBOURS = 8
 _TABLES = 6
-_AUDITED = 100
+#: Neighbour lists count as settled when a round changes no more than this share of them.
+_SETTLED = 0.001
+#: Vectors with links that recall is measured on, and the draws of so many vectors made to find them.
+_LINKED, _DRAWS, _DRAWN = 100, 16, 1024
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -71,24 +74,42 @@ def _cells(vectors: DataFrame, size: int, largest_label: int, seed: int = 11) ->
     return vectors.select("id", "label", "vector").mapInArrow(run, "id long, label long, vector array<float>, cell long")
 
 
-def _recall(vectors: DataFrame, roots: DataFrame, threshold: float) -> float:
-    """The share of true links of a few vectors, compared with all others, that lie within one component."""
-    asked = vectors.orderBy(F.xxhash64("id")).limit(_AUDITED).select("id", "label", "vector").collect()
-    ids, labels = np.array([r["id"] for r in asked]), np.array([r["label"] for r in asked])
-    queries = _matrix(pa.array([r["vector"] for r in asked], pa.list_(pa.float32())))
+def _changed(after: DataFrame, before: DataFrame) -> float:
+    """The share of neighbours that were not in the lists before."""
+    known = before.select("a", "b", F.lit(True).alias("known"))
+    row = after.join(known, ["a", "b"], "left").agg(F.count("*").alias("all"), F.count("known").alias("known")).first()
+    return 1 - row["known"] / row["all"] if row["all"] else 0.0
 
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                own, label = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-                at, q = np.nonzero((_matrix(batch.column(2)) @ queries.T >= threshold) & (label[:, None] == labels) & (own[:, None] != ids))
-                yield pa.RecordBatch.from_arrays([pa.array(own[at]), pa.array(ids[q])], ["a", "b"])
 
-    true = vectors.select("id", "label", "vector").mapInArrow(run, "a long, b long")
-    found = (true.join(roots.select(F.col("node").alias("a"), F.col("root").alias("ra")), "a", "left")
-             .join(roots.select(F.col("node").alias("b"), F.col("root").alias("rb")), "b", "left"))
-    row = found.agg(F.count("*").alias("all"), F.count_if(F.col("ra") == F.col("rb")).alias("found")).first()
-    return row["found"] / row["all"] if row["all"] else 1.0
+def _recall(vectors: DataFrame, roots: DataFrame, threshold: float) -> float:
+    """The share of a vector's true links that lie within its component, as a mean over vectors that have links.
+
+    Vectors are drawn and compared with all others until ``_LINKED`` of them have links. If links
+    are so rare that ``_DRAWS`` draws hold fewer, the mean is over those.
+    """
+    placed = settle(vectors.join(roots, vectors.id == roots.node, "left")
+                    .select("id", "label", "vector", F.coalesce("root", "id").alias("root"), F.xxhash64("id").alias("turn")))
+    rest, shares = placed, []
+    for _ in range(_DRAWS):
+        asked = rest.orderBy("turn").limit(_DRAWN).toArrow().combine_chunks()
+        if not asked.num_rows or len(shares) >= _LINKED:
+            break
+        ids, labels, own_roots = (asked[c].to_numpy() for c in ("id", "label", "root"))
+        queries = _matrix(pa.concat_arrays(asked["vector"].chunks))
+
+        def run(batches, ids=ids, labels=labels, own_roots=own_roots, queries=queries):
+            for batch in batches:
+                if batch.num_rows:
+                    own, label, root = (batch.column(i).to_numpy() for i in (0, 1, 3))
+                    linked = (_matrix(batch.column(2)) @ queries.T >= threshold) & (label[:, None] == labels) & (own[:, None] != ids)
+                    within = (linked & (root[:, None] == own_roots)).sum(0)
+                    some = linked.any(0)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(linked.sum(0)[some]), pa.array(within[some])], ["id", "links", "within"])
+
+        true = placed.select("id", "label", "vector", "root").mapInArrow(run, "id long, links long, within long")
+        shares += [r["share"] for r in true.groupBy("id").agg((F.sum("within") / F.sum("links")).alias("share")).collect()]
+        rest = placed.where(F.col("turn") > asked["turn"][-1].as_py())
+    return sum(shares) / len(shares) if shares else 1.0
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
@@ -127,9 +148,9 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float =
     Takes ``vec_id``, ``embedding`` and ``label``; returns, for every row, ``vec_id``,
     ``n_links`` and ``component_id``, the smallest id reachable by links. Equal vectors are
     searched once. A first neighbour graph comes from random cells. In each round all
-    neighbours of a vector are compared with each other and keep the nearest; if a list holds
-    nothing but links, lists are enlarged. Rounds end when ``recall`` of the links of some
-    vectors, compared with the whole table, is found. Links are then counted over whole components.
+    neighbours of a vector are compared with each other and keep the nearest, until hardly any
+    list changes. Some vectors are then compared with the whole table; if less than ``recall``
+    of their links is found, rounds go on with longer lists. Links are then counted over whole components.
 
     Vectors that are null, zero, or hold a null or non-finite number link with nothing, nor do
     rows without a label or vectors of different lengths. Other columns are not read.
@@ -145,15 +166,14 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float =
         count = NEIGHBOURS
         graph = _best(_nearest_within(_blocks(_cells(vectors, size, largest), ["label", "cell"]), count), count)
         for _ in range(most_rounds):
-            close = graph.where(F.col("cosine") >= threshold)
-            roots = connected_components(close)
-            if _recall(vectors, roots, threshold) >= recall:
-                break
-            if not close.groupBy("a").count().where(F.col("count") >= count).isEmpty():
-                count *= 2
             both = graph.select("a", "b").union(graph.select("b", "a")).union(graph.select("a", F.col("a").alias("b"))).distinct()
             around = both.join(vectors.select(F.col("id").alias("b"), "vector"), "b").select(F.col("a").alias("pivot"), F.col("b").alias("id"), "vector")
-            graph = _best(graph.union(_nearest_within(_blocks(around, ["pivot"]), count)), count)
+            before, graph = graph, _best(graph.union(_nearest_within(_blocks(around, ["pivot"]), count)), count)
+            if _changed(graph, before) > _SETTLED:
+                continue
+            if _recall(vectors, connected_components(graph.where(F.col("cosine") >= threshold)), threshold) >= recall:
+                break
+            count *= 2
         links.append(graph.where(F.col("cosine") >= threshold).select("a", "b"))
     if not links:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))

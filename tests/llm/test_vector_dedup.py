@@ -40,3 +40,24 @@ def test_matches_all_pairs(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def leaning_pairs(count, pairs, size=32, lean=2.5):
+    """Vectors that all point one way; the first ``pairs`` of them have a near copy each."""
+    draw = np.random.default_rng(5)
+    rows = draw.normal(size=(count, size)) / np.sqrt(size)
+    rows[:, 0] += lean
+    copies = rows[:pairs] + 0.1 * np.linalg.norm(rows[:pairs], axis=1, keepdims=True) * draw.normal(size=(pairs, size)) / np.sqrt(size)
+    return np.concatenate([rows, copies]).astype(np.float32)
+
+
+def test_finds_rare_links_of_vectors_that_lean_one_way(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 64)
+    rows = leaning_pairs(4000, 8)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.98
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(1000 + i, v.tolist(), 0, "") for i, v in enumerate(rows)], SCHEMA)
+    found = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    assert linked.any(1).sum() == 16
+    assert {i: n for i, n in enumerate(linked.sum(1)) if found[1000 + i] != n} == {}
