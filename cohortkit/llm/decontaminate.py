@@ -16,78 +16,123 @@ _UNITS = "mm|cm|m|km|in|ft|miles?|mg|g|kg|lbs?|ml|l|s|sec|seconds?|min|minutes?|
 BROADCAST_WINDOWS = 1_000_000
 
 
-def template_words(text: Column, keep_values: bool = False) -> Column:
-    """The lower-cased words of a text with numbers, names and units replaced by typed slots.
+def _tokens(text: Column, keep_values: bool = False) -> Column:
+    """The words of a text with numbers and units replaced by typed slots.
 
-    A name is a capitalised word after a lower-case word or a comma. With ``keep_values`` each
-    slot is followed by the value it replaces; the words keep their positions.
+    With ``keep_values`` each slot is followed by the value it replaces; the words keep their positions.
     """
     value = "$0" if keep_values else ""
-    text = F.regexp_replace(text, f"[{_OWN}]", " ")
     text = F.regexp_replace(text, r"(?<=\p{Nd})[.,](?=\p{Nd})", _POINT)
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}\p{M}]*", _NAME + value)
-    text = F.regexp_replace(text, rf"(?<=\p{{Nd}} ?)(?:{_UNITS})(?![\p{{L}}\p{{M}}])", " " + _UNIT + value)
+    text = F.regexp_replace(text, rf"(?<=\p{{Nd}} ?)(?i:{_UNITS})(?![\p{{L}}\p{{M}}])", " " + _UNIT + value)
     text = F.regexp_replace(text, rf"\p{{Nd}}[\p{{Nd}}{_POINT}]*", f" {_NUMBER}{value} ")
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}{_OWN}]+"), "")
+    return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{M}}\p{{N}}{_OWN}]+"), "")
 
 
-def _windows(words: str, size: int) -> Column:
-    """A hash for every run of ``size`` words, in order. ``words`` names a column, so that they are split only once."""
-    starts = F.when(F.size(words) >= size, F.sequence(F.lit(1), F.size(words) - size + 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size)))
+def _free(text: Column) -> Column:
+    """A text without the characters that stand for slots."""
+    return F.regexp_replace(text, f"[{_OWN}]", " ")
 
 
-def _template_windows(table: DataFrame, key: str, size: int) -> DataFrame:
-    """One row per different window of each text's template."""
-    words = table.select(key, template_words(F.col("text")).alias("words"))
-    return words.select(key, F.explode(F.array_distinct(_windows("words", size))).alias("window"))
+def _folded(text: Column) -> Column:
+    """A text in one case: what upper and lower case spell differently is spelled alike."""
+    return F.replace(F.lower(text), F.lit("ß"), F.lit("ss"))
 
 
-def _slot_values(table: DataFrame, key: str, size: int, side: str) -> DataFrame:
-    """One row per window of ``table``: its template hash and its words with the slots' values."""
-    valued = table.select(key, template_words(F.col("text"), True).alias("valued"))
-    plain = F.transform("valued", lambda w: F.when(w.rlike(f"^{_SLOTS}"), F.substring(w, 1, 1)).otherwise(w))
-    return (valued.withColumn("plain", plain)
-            .select(key, "valued", F.posexplode(_windows("plain", size)).alias("at", "window"))
-            .select(key, "window", F.slice("valued", F.col("at") + 1, F.lit(size)).alias(side)))
+def _item_words(items: DataFrame) -> DataFrame:
+    """Add ``words``, an item's words with typed slots and their values.
+
+    A word is a name if it has a capital after a lower-case word or a comma, and then also
+    wherever else it has one, such as at the start of a sentence.
+    """
+    marked = F.regexp_replace(_free(F.col("text")), r"(?<=[\p{Ll},;] )\p{Lu}[\p{L}\p{M}]*", _NAME + "$0")
+    marked = items.withColumn("marked", _tokens(marked, True))
+    names = marked.withColumn("names", F.filter("marked", lambda w: w.startswith(_NAME)))
+    return names.withColumn("words", F.transform("marked", lambda w: F.when(F.array_contains("names", F.concat(F.lit(_NAME), w)), F.concat(F.lit(_NAME), w))
+                                                 .otherwise(w))).drop("marked", "names")
+
+
+def _typed(words: str) -> Column:
+    """Words with values as they are compared: a slot by its type, a word in one case."""
+    return F.transform(words, lambda w: F.when(w.rlike(f"^{_SLOTS}"), F.substring(w, 1, 1)).otherwise(_folded(w)))
+
+
+def _item_windows(items: DataFrame, size: int) -> DataFrame:
+    """One row per window of each item: ``window`` (a hash), ``names`` (a bit for each place of a name), place and words.
+
+    Any word of a document may stand for a name. A window of slots alone would fit almost
+    everywhere, so its names are compared as words.
+    """
+    starts = F.when(F.size("words") >= size, F.sequence(F.lit(0), F.size("words") - size))
+    rows = (_item_words(items).select("item_id", F.xxhash64("text").alias("item_text"), "words", F.explode(starts).alias("item_at"))
+            .select("item_id", "item_text", "item_at", F.slice("words", F.col("item_at") + 1, size).alias("item_words"))
+            .withColumn("bare", F.forall("item_words", lambda w: w.rlike(f"^{_SLOTS}")))
+            .withColumn("item_words", F.when(F.col("bare"), F.transform("item_words", lambda w: F.ltrim(w, F.lit(_NAME)))).otherwise(F.col("item_words")))
+            .withColumn("typed", _typed("item_words")))
+    names = sum((F.when(F.col("typed")[i] == _NAME, 1 << i).otherwise(0) for i in range(size)), F.lit(0))
+    window = F.xxhash64(*[F.xxhash64(F.col("typed")[i]) for i in range(size)])
+    return rows.select("item_id", "item_text", "item_at", "item_words", names.alias("names"), window.alias("window"))
+
+
+def _doc_windows(docs: DataFrame, words: Column, size: int, names: list[int], *columns: str) -> DataFrame:
+    """Every window of each document (``at``, ``window``), once for each set of places where items have names.
+
+    The hashes of the words are made once; windows are put together from them row by row.
+    """
+    hashed = docs.select(*columns, F.transform(words, lambda w: F.xxhash64(w)).alias("hashes"))
+    starts = F.when(F.size("hashes") >= size, F.sequence(F.lit(0), F.size("hashes") - size))
+    placed = hashed.select(*columns, "hashes", F.explode_outer(starts).alias("at")).where("at is not null")
+    name = F.xxhash64(F.lit(_NAME))
+    windows = [F.xxhash64(*[name if places >> i & 1 else F.get("hashes", F.col("at") + i) for i in range(size)]) for places in names]
+    return placed.select(*columns, "at", (windows[0] if len(windows) == 1 else F.explode(F.array(*windows))).alias("window"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, similarity: float = 0.8,
                          consistency: float = 0.8) -> DataFrame:
     """Documents (``doc_id``, ``text``) that hold a benchmark item (``item_id``, ``text``).
 
-    Both are turned into templates and cut into windows of ``window`` words. A pair counts if
-    the document has ``similarity`` or more of the item's different windows, and if its slots
-    are filled consistently: over all matched windows, the value most often standing for each
-    of the item's values must make up ``consistency`` of the slots. Returns ``doc_id``,
-    ``item_id``, ``similarity``, ``consistency`` (1 for an item without slots) and
+    Both are cut into windows of ``window`` words, in which numbers and units count by their
+    type and any word may stand where the item has a name; upper and lower case are alike. A
+    pair counts if the document has ``similarity`` or more of the item's different windows, and
+    if its slots are filled consistently: over all matched windows, the value most often
+    standing for each of the item's values must make up ``consistency`` of the slots. Other
+    names than the item's own need a capital, unless the passage has none at all. Returns
+    ``doc_id``, ``item_id``, ``similarity``, ``consistency`` (1 for an item without slots) and
     ``same_values``, whether all values are the item's own.
 
     Items of fewer words than a window, null texts and null ids match nothing. Rows that share
     an id count as one text. Other columns are not read.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).dropna()
-    items = settle(benchmark.select("item_id", F.col("text").cast("string").alias("text")).dropna())
-    wanted = settle(_template_windows(items, "item_id", window).distinct())
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).dropna().distinct()
+    theirs = settle(_item_windows(items, window))
+    names = sorted(r[0] for r in theirs.select("names").distinct().collect()) or [0]
+    wanted = settle(theirs.select("item_id", "window").distinct())
     small = wanted.count() <= BROADCAST_WINDOWS
     sizes = wanted.groupBy("item_id").agg(F.count("*").alias("size"))
-    near = settle(_template_windows(docs, "doc_id", window).join(F.broadcast(wanted) if small else wanted, "window")
+    near = settle(_doc_windows(docs, _tokens(_folded(_free(F.col("text")))), window, names, "doc_id")
+                  .join(F.broadcast(wanted) if small else wanted, "window")
                   .groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("shared"))
                   .join(sizes, "item_id").where(F.col("shared") >= similarity * F.col("size"))
-                  .select("doc_id", "item_id", (F.col("shared") / F.col("size")).alias("similarity")))
-
-    theirs = _slot_values(items.join(near, "item_id", "left_semi"), "item_id", window, "item_words")
-    ours = _slot_values(docs.join(near, "doc_id", "left_semi"), "doc_id", window, "doc_words")
-    slots = (near.join(ours, "doc_id").join(theirs, ["item_id", "window"])
-             .select("doc_id", "item_id", F.explode(F.arrays_zip("item_words", "doc_words")).alias("slot"))
-             .where(F.col("slot.item_words").rlike(f"^{_SLOTS}"))
-             .groupBy("doc_id", "item_id", "slot").count())
-    agreed = (slots.groupBy("doc_id", "item_id", "slot.item_words")
-              .agg(F.max("count").alias("most"), F.sum("count").alias("all"),
-                   F.bool_and(F.col("slot.item_words") == F.col("slot.doc_words")).alias("same"))
-              .groupBy("doc_id", "item_id")
-              .agg((F.sum("most") / F.sum("all")).alias("consistency"), F.bool_and("same").alias("same_values")))
-    return (near.join(agreed, ["doc_id", "item_id"], "left")
-            .select("doc_id", "item_id", "similarity", F.coalesce("consistency", F.lit(1.0)).alias("consistency"),
-                    F.coalesce("same_values", F.lit(True)).alias("same_values"))
+                  .select("doc_id", "item_id", "size", (F.col("shared") / F.col("size")).alias("similarity")))
+
+    held = settle(docs.join(near, "doc_id", "left_semi").select("doc_id", F.xxhash64("text").alias("doc_text"), _tokens(_free(F.col("text")), True).alias("words")))
+    ours = (_doc_windows(held, _typed("words"), window, names, "doc_id", "doc_text", "words")
+            .select("doc_id", "doc_text", "at", "window", F.slice("words", F.col("at") + 1, window).alias("doc_words")))
+    matched = ours.join(near, "doc_id").join(theirs.drop("names"), ["item_id", "window"])
+    capital = r"^\p{Lu}"
+    slots = (matched.withColumn("cased", F.exists("doc_words", lambda w: w.rlike(capital)))
+             .select("doc_id", "item_id", "similarity", "cased", F.explode_outer(F.filter(F.arrays_zip("item_words", "doc_words"), lambda s: s.item_words.rlike(f"^{_SLOTS}"))).alias("slot"))
+             .select("doc_id", "item_id", "similarity", "cased", _folded(F.col("slot.item_words")).alias("theirs"),
+                     F.col("slot.item_words").startswith(_NAME).alias("name"), F.col("slot.doc_words").alias("word"))
+             .withColumn("ours", _folded(F.when(F.col("name"), F.concat(F.lit(_NAME), "word")).otherwise(F.col("word"))))
+             .withColumn("fits", ~F.col("name") | F.col("word").rlike(capital) | (F.col("ours") == F.col("theirs"))))
+    agreed = (slots.groupBy("doc_id", "item_id", "similarity", "theirs", "ours")
+              .agg(F.count("theirs").alias("count"), F.count_if("fits").alias("fitting"), F.bool_or("cased").alias("cased"))
+              .groupBy("doc_id", "item_id", "similarity", "theirs")
+              .agg(F.max("count").alias("most"), F.max("fitting").alias("most_fitting"), F.sum("count").alias("all"),
+                   F.bool_or("cased").alias("cased"), F.bool_and(F.col("theirs") == F.col("ours")).alias("same"))
+              .groupBy("doc_id", "item_id", "similarity")
+              .agg(F.when(F.bool_or("cased"), F.sum("most_fitting")).otherwise(F.sum("most")).alias("most"), F.sum("all").alias("all"),
+                   F.coalesce(F.bool_and("same"), F.lit(True)).alias("same_values")))
+    return (agreed.select("doc_id", "item_id", "similarity", F.when(F.col("all") > 0, F.col("most") / F.col("all")).otherwise(1.0).alias("consistency"), "same_values")
             .where(F.col("consistency") >= consistency))

@@ -21,6 +21,16 @@ def test_finds_copies_and_reworded_slots_only(spark):
     assert result.keys() <= {(1, 1), (2, 1), (7, 1), (8, 1)}
 
 
+def test_case_and_names_at_the_start_of_sentences_do_not_matter(spark):
+    apples = "Tom has 5 apples. Tom gives 2 apples to Mary. How many apples does Tom have?"
+    road = "On the long road, Weiß met Anna, Bob and Cleo, who said that the great river, Maran, was 20 km away"
+    others = apples.replace("Tom", "Jim").replace("Mary", "Sue")
+    docs = [(1, QUESTION.upper()), (2, QUESTION.lower()), (3, others), (4, others.lower()), (5, road.upper()), (6, road.lower()), (7, apples),
+            (8, "Who found the old map"), (9, "Who found Ann Lee Moor")]
+    assert found(spark, docs, [(1, QUESTION), (2, apples), (3, road), (4, "Who found Eve May Hill")]) == {
+        (1, 1): True, (2, 1): True, (3, 2): False, (4, 2): False, (5, 3): True, (6, 3): True, (7, 2): True, (9, 4): False}
+
+
 def test_slots_must_be_filled_consistently(spark):
     item = " ".join(f"then we gave {n} coins away to Bob and" for n in (7, 7, 7, 7, 7, 7))
     scattered = " ".join(f"then we gave {n} coins away to {who} and" for n, who in zip((1, 2, 3, 4, 5, 6), "Ann Bea Cid Dan Eve Flo".split()))
