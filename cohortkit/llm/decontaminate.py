@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortkit.llm.tables import settle
@@ -86,6 +86,25 @@ def _doc_windows(docs: DataFrame, words: Column, size: int, names: list[int], *c
     return placed.select(*columns, "at", (windows[0] if len(windows) == 1 else F.explode(F.array(*windows))).alias("window"))
 
 
+def _occurrences(matched: DataFrame, size: str) -> DataFrame:
+    """Give every matched window the occurrences of its item that it may belong to, as ``part``.
+
+    Windows of one occurrence lie equally far from their places in the item, but for words put
+    in or left out. Distances are therefore gathered in overlapping spans as wide as the item is
+    long: two occurrences never share a span. Part 0 is the whole document. A window that fits
+    several places of the item takes the one whose distance most other windows have.
+    """
+    texts = ["doc_id", "item_id", "doc_text", "item_text"]
+    matched = matched.withColumn("distance", F.col("at") - F.col("item_at"))
+    votes = matched.withColumn("votes", F.count("*").over(Window.partitionBy(*texts, "distance")))
+    order = Window.partitionBy(*texts, "at").orderBy(F.desc("votes"), "distance")
+    half = F.greatest(F.lit(1), F.floor(F.col(size) / 2))
+    span = F.floor(F.col("distance") / half)
+    parts = [F.xxhash64("doc_text", "item_text", span - i) for i in (0, 1)]
+    return (votes.withColumn("turn", F.row_number().over(order)).where("turn = 1")
+            .withColumn("part", F.explode(F.array(F.lit(0).cast("long"), *parts))))
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5, similarity: float = 0.8,
                          consistency: float = 0.8) -> DataFrame:
     """Documents (``doc_id``, ``text``) that hold a benchmark item (``item_id``, ``text``).
@@ -93,11 +112,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     Both are cut into windows of ``window`` words, in which numbers and units count by their
     type and any word may stand where the item has a name; upper and lower case are alike. A
     pair counts if the document has ``similarity`` or more of the item's different windows, and
-    if its slots are filled consistently: over all matched windows, the value most often
-    standing for each of the item's values must make up ``consistency`` of the slots. Other
-    names than the item's own need a capital, unless the passage has none at all. Returns
+    if its slots are filled consistently: the value most often standing for each of the item's
+    values must make up ``consistency`` of the slots, either in one occurrence that has
+    ``similarity`` of the windows by itself or over all matched windows. Other names than the item's own need a capital, unless the passage has none at all. Returns
     ``doc_id``, ``item_id``, ``similarity``, ``consistency`` (1 for an item without slots) and
-    ``same_values``, whether all values are the item's own.
+    ``same_values``, whether all values of an occurrence are the item's own.
 
     Items of fewer words than a window, null texts and null ids match nothing. Rows that share
     an id count as one text. Other columns are not read.
@@ -118,21 +137,25 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     held = settle(docs.join(near, "doc_id", "left_semi").select("doc_id", F.xxhash64("text").alias("doc_text"), _tokens(_free(F.col("text")), True).alias("words")))
     ours = (_doc_windows(held, _typed("words"), window, names, "doc_id", "doc_text", "words")
             .select("doc_id", "doc_text", "at", "window", F.slice("words", F.col("at") + 1, window).alias("doc_words")))
-    matched = ours.join(near, "doc_id").join(theirs.drop("names"), ["item_id", "window"])
+    matched = _occurrences(ours.join(near, "doc_id").join(theirs.drop("names"), ["item_id", "window"]), "size")
+    pair = ["doc_id", "item_id", "similarity"]
+    whole = settle(matched.groupBy(*pair, "size", "part").agg(F.count_distinct("window").alias("shared"))
+                   .where((F.col("part") == 0) | (F.col("shared") >= similarity * F.col("size"))).select("doc_id", "item_id", "part"))
     capital = r"^\p{Lu}"
-    slots = (matched.withColumn("cased", F.exists("doc_words", lambda w: w.rlike(capital)))
-             .select("doc_id", "item_id", "similarity", "cased", F.explode_outer(F.filter(F.arrays_zip("item_words", "doc_words"), lambda s: s.item_words.rlike(f"^{_SLOTS}"))).alias("slot"))
-             .select("doc_id", "item_id", "similarity", "cased", _folded(F.col("slot.item_words")).alias("theirs"),
+    slots = (matched.join(whole, ["doc_id", "item_id", "part"]).withColumn("cased", F.exists("doc_words", lambda w: w.rlike(capital)))
+             .select(*pair, "part", "cased", F.explode_outer(F.filter(F.arrays_zip("item_words", "doc_words"), lambda s: s.item_words.rlike(f"^{_SLOTS}"))).alias("slot"))
+             .select(*pair, "part", "cased", _folded(F.col("slot.item_words")).alias("theirs"),
                      F.col("slot.item_words").startswith(_NAME).alias("name"), F.col("slot.doc_words").alias("word"))
              .withColumn("ours", _folded(F.when(F.col("name"), F.concat(F.lit(_NAME), "word")).otherwise(F.col("word"))))
              .withColumn("fits", ~F.col("name") | F.col("word").rlike(capital) | (F.col("ours") == F.col("theirs"))))
-    agreed = (slots.groupBy("doc_id", "item_id", "similarity", "theirs", "ours")
+    agreed = (slots.groupBy(*pair, "part", "theirs", "ours")
               .agg(F.count("theirs").alias("count"), F.count_if("fits").alias("fitting"), F.bool_or("cased").alias("cased"))
-              .groupBy("doc_id", "item_id", "similarity", "theirs")
+              .groupBy(*pair, "part", "theirs")
               .agg(F.max("count").alias("most"), F.max("fitting").alias("most_fitting"), F.sum("count").alias("all"),
                    F.bool_or("cased").alias("cased"), F.bool_and(F.col("theirs") == F.col("ours")).alias("same"))
-              .groupBy("doc_id", "item_id", "similarity")
+              .groupBy(*pair, "part")
               .agg(F.when(F.bool_or("cased"), F.sum("most_fitting")).otherwise(F.sum("most")).alias("most"), F.sum("all").alias("all"),
                    F.coalesce(F.bool_and("same"), F.lit(True)).alias("same_values")))
-    return (agreed.select("doc_id", "item_id", "similarity", F.when(F.col("all") > 0, F.col("most") / F.col("all")).otherwise(1.0).alias("consistency"), "same_values")
+    return (agreed.withColumn("consistency", F.when(F.col("all") > 0, F.col("most") / F.col("all")).otherwise(1.0))
+            .groupBy(*pair).agg(F.max("consistency").alias("consistency"), F.bool_or("same_values").alias("same_values"))
             .where(F.col("consistency") >= consistency))

@@ -37,6 +37,16 @@ def test_slots_must_be_filled_consistently(spark):
     assert found(spark, [(1, item), (2, scattered)], [(1, item)]) == {(1, 1): True}
 
 
+def test_each_occurrence_is_judged_by_itself(spark):
+    other = QUESTION.replace("8.30", "9").replace("120", "75").replace("Arden", "Selby").replace("45", "10")
+    third = other.replace("9", "7").replace("75", "80").replace("Selby", "Thorne").replace("10", "25")
+    common = " and travels 33 km towards Oakley while" * 40
+    twice = "Ann has 5 apples and 3 pears in a box, while Bob has 7 apples and 4 pears in a bag"
+    docs = [(1, QUESTION + " " + other), (2, f"{other}. {third}. {QUESTION}"), (3, QUESTION + common), (4, other + " " + third), (5, twice)]
+    assert found(spark, docs, [(1, QUESTION), (2, "So " + twice[:1].lower() + twice[1:]), (3, "So " + twice)]) == {
+        (1, 1): True, (2, 1): True, (3, 1): True, (4, 1): False, (5, 2): True, (5, 3): True}
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, QUESTION)]) == {}
     assert found(spark, [(1, QUESTION)], []) == {}
