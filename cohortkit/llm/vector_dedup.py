@@ -15,6 +15,8 @@ from cohortkit.llm.tables import settle
 #: Vectors that are compared with each other in one piece of work.
 BLOCK = 512
 NEIGHBOURS = 8
+#: Neighbour lists grow up to this many times their first length; beyond it, comparing all vectors is the surer way.
+_LENGTHENED = 4
 _TABLES = 6
 #: Neighbour lists count as settled when a round changes no more than this share of them.
 _SETTLED = 0.001
@@ -55,7 +57,8 @@ def _nearest_within(blocks: DataFrame, count: int) -> DataFrame:
 
 def _best(edges: DataFrame, count: int) -> DataFrame:
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    return settle(edges.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank"))
+    edges = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))  # a pair's cosine may differ in its last bits between blocks
+    return settle(edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank"))
 
 
 def _cells(vectors: DataFrame, size: int, largest_label: int, seed: int = 11) -> DataFrame:
@@ -112,15 +115,45 @@ def _recall(vectors: DataFrame, roots: DataFrame, threshold: float) -> float:
     return sum(shares) / len(shares) if shares else 1.0
 
 
+def _block_pairs(rows: DataFrame, key: str, size: int, *columns: str) -> DataFrame:
+    """Deal the rows of each ``key`` into blocks of about ``size`` and gather every pair of blocks (``i`` and ``j``).
+
+    Each of ``columns`` becomes a list, and ``own`` tells the block that each row comes from.
+    """
+    rows = settle(rows)
+    sizes = settle(rows.groupBy(key).agg(F.ceil(F.count("*") / size).cast("int").alias("blocks")))
+    dealt = rows.join(sizes, key).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .groupBy(key, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+            .agg(*[F.collect_list(c).alias(c) for c in (*columns, "own")]))
+
+
+def _compare_all(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all vectors of a label that are linked, from comparing each with every other.
+
+    Within a pair of blocks each vector is joined to the smallest id it can reach there, so that
+    a tight cluster makes no more rows than it has vectors.
+    """
+
+    def run(batches):
+        for batch in batches:
+            for ids, vectors in zip(*batch.columns):
+                ids, rows = ids.values.to_numpy(), _matrix(vectors.values)
+                linked = rows @ rows.T >= threshold
+                np.fill_diagonal(linked, False)
+                some = np.flatnonzero(linked.any(1))
+                ids, linked = ids[some], linked[np.ix_(some, some)]
+                roots, before = ids, None
+                while before is None or (roots != before).any():
+                    before, roots = roots, np.array([min(own, roots[row].min()) for own, row in zip(roots, linked)], np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(roots)], ["a", "b"])
+
+    return _block_pairs(vectors, "label", 4 * BLOCK, "id", "vector").select("id", "vector").mapInArrow(run, "a long, b long").where("a <> b").distinct()
+
+
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
     """How many rows each vector is linked to, over all pairs of blocks of its component."""
-    members = settle(members)
-    sizes = settle(members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")))
-    dealt = members.join(sizes, "root").withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    pairs = (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .groupBy("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-             .agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors"), F.collect_list("copies").alias("copies"),
-                  F.collect_list("own").alias("own")))
+    pairs = _block_pairs(members, "root", BLOCK, "id", "vector", "copies")
 
     def run(batches):
         for batch in batches:
@@ -133,7 +166,7 @@ def _link_counts(members: DataFrame, threshold: float) -> DataFrame:
                     linked &= own[:, None] != own
                 yield pa.RecordBatch.from_arrays([ids, pa.array(linked @ copies.to_numpy())], ["id", "links"])
 
-    return pairs.select("i", "j", "ids", "vectors", "copies", "own").mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
+    return pairs.select("i", "j", "id", "vector", "copies", "own").mapInArrow(run, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
 
 
 def usable(vector: Column) -> Column:
@@ -142,7 +175,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(good & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float = 0.99, most_rounds: int = 6) -> DataFrame:
+def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float = 0.99) -> DataFrame:
     """Link vectors of one label whose cosine is ``threshold`` or more.
 
     Takes ``vec_id``, ``embedding`` and ``label``; returns, for every row, ``vec_id``,
@@ -150,7 +183,8 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float =
     searched once. A first neighbour graph comes from random cells. In each round all
     neighbours of a vector are compared with each other and keep the nearest, until hardly any
     list changes. Some vectors are then compared with the whole table; if less than ``recall``
-    of their links is found, rounds go on with longer lists. Links are then counted over whole components.
+    of their links is found, rounds go on with longer lists, and if the longest do not suffice,
+    all vectors of a label are compared. Links are then counted over whole components.
 
     Vectors that are null, zero, or hold a null or non-finite number link with nothing, nor do
     rows without a label or vectors of different lengths. Other columns are not read.
@@ -165,16 +199,20 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float =
         largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
         count = NEIGHBOURS
         graph = _best(_nearest_within(_blocks(_cells(vectors, size, largest), ["label", "cell"]), count), count)
-        for _ in range(most_rounds):
+        while True:
             both = graph.select("a", "b").union(graph.select("b", "a")).union(graph.select("a", F.col("a").alias("b"))).distinct()
             around = both.join(vectors.select(F.col("id").alias("b"), "vector"), "b").select(F.col("a").alias("pivot"), F.col("b").alias("id"), "vector")
             before, graph = graph, _best(graph.union(_nearest_within(_blocks(around, ["pivot"]), count)), count)
             if _changed(graph, before) > _SETTLED:
                 continue
-            if _recall(vectors, connected_components(graph.where(F.col("cosine") >= threshold)), threshold) >= recall:
+            near = graph.where(F.col("cosine") >= threshold).select("a", "b")
+            if _recall(vectors, connected_components(near), threshold) >= recall:
+                break
+            if count >= _LENGTHENED * NEIGHBOURS:
+                near = settle(_compare_all(vectors, threshold))
                 break
             count *= 2
-        links.append(graph.where(F.col("cosine") >= threshold).select("a", "b"))
+        links.append(near)
     if not links:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     all_links = links[0]

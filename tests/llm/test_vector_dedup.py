@@ -61,3 +61,11 @@ def test_finds_rare_links_of_vectors_that_lean_one_way(spark, monkeypatch):
     found = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
     assert linked.any(1).sum() == 16
     assert {i: n for i, n in enumerate(linked.sum(1)) if found[1000 + i] != n} == {}
+
+
+def test_compares_all_vectors_if_descent_falls_short(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "BLOCK", 8)
+    monkeypatch.setattr(vector_dedup, "NEIGHBOURS", 1)
+    rows = [(1000 + i, v.tolist(), 0, "") for i, v in enumerate(leaning_pairs(400, 40))]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {i: (found[i], e) for i, e in plain(rows).items() if found[i] != e} == {}
