@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from cohortkit.llm.decontaminate import find_benchmark_items
 from cohortkit.llm.language_id import predict_language, train_language_model
 from cohortkit.llm.line_dedup import drop_shared_lines
+from cohortkit.llm.merkle import fold, merkle_manifest, row_leaf, siblings_digest
 from cohortkit.llm.pieces import PieceTable, decode_ids, encode_texts, load_piece_table
 from cohortkit.llm.quality import quality_score, train_quality_model
+from cohortkit.llm.resampling import resample_by_importance
+from cohortkit.llm.secret_scan import KNOWN_FORMS, find_secrets
 from cohortkit.llm.sharding import shuffle_into_shards
 from cohortkit.llm.simhash import simhash_groups
 from cohortkit.llm.suffix_dedup import drop_repeated_passages
@@ -88,3 +91,39 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 400 bytes or more that occurs more than once, all copies included."""
     left = drop_repeated_passages(read_table(spark, data_dir, "documents"), keep_first=False)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, with better chances for those that resemble the benchmark texts."""
+    return resample_by_importance(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and place the secrets in every document."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+
+    def places(secrets):
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s.kind.isin(KNOWN_FORMS))
+    return found.select("doc_id", *map(count, KNOWN_FORMS), F.sha2(places(known), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the manifest of all documents and show that it notices lost line breaks.
+
+    Every second document, by the checksum of its id, is checked against the root as if its
+    text had lost its line breaks, the others as they are.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    plain = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaf = row_leaf([*plain, F.col("text")])
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    seen = F.when(damaged & F.contains("text", F.lit("\n")), row_leaf([*plain, F.replace("text", F.lit("\n"), F.lit(""))])).otherwise(F.col("digest"))
+    leaves = docs.withColumn("digest", leaf).select("doc_id", "source", "digest", seen.alias("seen"))
+    manifest = merkle_manifest(leaves, "source", "doc_id").withColumn("folded_root", fold(F.col("seen"), F.col("path")))
+    return manifest.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", siblings_digest(F.col("path")).alias("proof_sha256"),
+                           "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
