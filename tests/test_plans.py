@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortkit.operators import profiling
 from cohortkit.plans.cohort import distinct_rows_narrow
+from cohortkit.sources.submissions import parse_lines
 from jobs_by_name import JOBS
 
 WRITING = {
@@ -103,3 +104,11 @@ def test_validity_filter_reaches_the_scan(spark, small_dir):
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
     assert pushed
     assert all(term in pushed[0] for term in ("IsNotNull(finding)", "IsNotNull(sex)", "GreaterThan(age,0)", "LessThan(age,120)"))
+
+
+def test_parsed_lines_compile(spark, small_dir):
+    """The code for all 30 fields stays within the size that the JVM compiles."""
+    parsed = parse_lines(spark.read.parquet(f"{small_dir}/metadata_csv_lines.parquet"))
+    stages = parsed._jdf.queryExecution().debug().codegenToSeq()
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and all(0 < size < 65_536 for size in sizes)
