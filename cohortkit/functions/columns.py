@@ -113,6 +113,12 @@ def study_month(text: Column) -> tuple[Column, Column]:
             F.when(only_month, month).otherwise(F.month(date)))
 
 
+def country_of(location: Column) -> Column:
+    """The country of a location: its part after the last comma, without spaces around it; NULL if empty."""
+    country = F.trim(F.substring_index(location, ",", -1))
+    return F.when(country != "", country)
+
+
 def trim_trailing_space(text: Column) -> Column:
     """Drop trailing ASCII white space; an empty result becomes NULL."""
     trimmed = F.rtrim(text, F.lit(_TRAILING_SPACE))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortkit.functions.columns import age_band, column, study_month
+from cohortkit.functions.columns import age_band, column, country_of, study_month
 from cohortkit.jobs.common import metadata, processed, recodes, values
 from cohortkit.jobs.reports import CLINICAL_FLAGS
 from cohortkit.operators.cleaning import recode
+from cohortkit.operators.history import counts_over_time, latest_versions, version_history
 from cohortkit.operators.integrity import changed_columns, hierarchy_counts
 from cohortkit.plans.cohort import distinct_rows_narrow
 from cohortkit.sources import sinks
@@ -22,18 +23,22 @@ AGE_SPAN = 2
 
 
 def apply_record_updates(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """Replace the records of each updated image by its latest update, add new images and write the table.
+    """Replace the records of each updated image by its latest update, add new images and publish the table."""
+    updated = latest_versions(metadata(spark, data_dir), read_table(spark, data_dir, "record_updates"), IMAGE)
+    return sinks.publish(updated, output_path or table_path(spark, "updated_metadata"))
 
-    The latest update is the one received last, then the one with the greatest id. It is
-    taken whole, so its NULLs count too. Returns the written table (a new folder per run by default).
-    """
-    records = metadata(spark, data_dir)
-    order = F.struct("received_at", "update_id")
-    latest = (read_table(spark, data_dir, "record_updates").groupBy(*IMAGE)
-              .agg(F.max_by(F.struct(*[column(c) for c in records.columns]), order).alias("_latest")).select("_latest.*"))
-    path = output_path or run_path(spark, "updated_metadata")
-    sinks.write_parquet(records.join(latest.select(*IMAGE), IMAGE, "left_anti").select(*records.columns).unionByName(latest), path)
-    return spark.read.parquet(path)
+
+def record_history(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Publish every version of each image record with the time in which it was valid."""
+    history = version_history(metadata(spark, data_dir), read_table(spark, data_dir, "record_updates"), IMAGE)
+    return sinks.publish(history, output_path or table_path(spark, "record_history"))
+
+
+def findings_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per finding as the metadata stood at the start of each month."""
+    updates = read_table(spark, data_dir, "record_updates")
+    history = version_history(metadata(spark, data_dir).select(*IMAGE, "finding"), updates, IMAGE)
+    return counts_over_time(history, "finding", updates)
 
 
 def sex_recode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +77,8 @@ def export_by_study_month(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, "metadata_by_study_month")
     year, month = study_month(F.col("date"))
     written = sinks.write_parquet(metadata(spark, data_dir).withColumns({"study_year": year, "study_month": month}), path, ["study_year", "study_month"])
-    stored = spark.read.parquet(path).groupBy(F.col("study_year").cast("int"), F.col("study_month").cast("int")).count().collect()
+    columns = metadata(spark, data_dir).schema.add("study_year", "int").add("study_month", "int")
+    stored = spark.read.schema(columns).parquet(path).groupBy("study_year", "study_month").count().collect()
     if sum(r["count"] for r in stored) != written:
         raise RuntimeError(f"{path} does not hold the {written} records written")
     return spark.createDataFrame(stored, "study_year int, study_month int, records long")
@@ -107,8 +113,7 @@ def patient_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Processed-cohort records and ages per country, the last part of the location."""
-    country = F.trim(F.substring_index("location", ",", -1))
-    return processed(spark, data_dir, ["location", "age"]).groupBy(F.when(country != "", country).alias("country")).agg(
+    return processed(spark, data_dir, ["location", "age"]).groupBy(country_of(F.col("location")).alias("country")).agg(
         F.count("*").alias("records"), F.avg("age").alias("avg_age"), F.min("age").alias("min_age"), F.max("age").alias("max_age"))
 
 

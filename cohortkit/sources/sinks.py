@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,30 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(observed.get["rows"])
 
 
+def publish(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current version of the table at ``path`` and return it as stored.
+
+    Each version has a folder of its own, and one counts only once it is complete. So a job
+    that dies midway leaves the earlier version in place, and whoever reads that one goes on
+    undisturbed. Earlier versions stay until their owner removes them.
+    """
+    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a published table; ``FileNotFoundError`` if there is none."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = [s.getPath() for s in store.listStatus(folder)] if store.exists(folder) else []
+    complete = [p.toString() for p in found if p.getName().startswith("version-") and store.exists(hadoop.Path(p, "_SUCCESS"))]
+    if not complete:
+        raise FileNotFoundError(f"no published table at {path}")
+    return spark.read.parquet(max(complete))
+
+
 def verify_written(spark: SparkSession, path: str, written_rows: int) -> DataFrame:
     """One row comparing rows written with rows read back: ``written_rows``, ``read_rows``, ``counts_match``.
 
