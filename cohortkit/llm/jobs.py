@@ -90,7 +90,9 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 400 bytes or more that occurs more than once, all copies included."""
     left = drop_repeated_passages(read_table(spark, data_dir, "documents"), keep_first=False)
-    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # A cut can fall within a character; what is left of one is shown as a replacement character.
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:

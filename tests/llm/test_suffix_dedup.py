@@ -44,6 +44,16 @@ def test_matches_plain_version(spark, monkeypatch, keep_first, together):
     assert {i: (found[i], expected[i]) for i in expected if found[i] != expected[i]} == {}
 
 
+def test_passages_about_as_long_as_the_limit(spark):
+    draw = random.Random(3)
+    letters = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz éß", k=n)).encode()[:n].decode(errors="ignore").ljust(n, "x")
+    shared = {n: "".join(draw.choices("abcdefghij ", k=n)) for n in (399, 400, 401, 650)}
+    rows = [(i, letters(300) + shared[n] + letters(900) + (shared[n] if i % 7 == 0 else "")) for i, n in enumerate([*shared] * 15)] + [(i, letters(1500)) for i in range(60, 100)]
+    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), keep_first=False).collect()}
+    assert found == plain(rows, 400, False)
+    assert all(found[i][1] >= 400 for i in range(60) if i % 4) and not any(found[i][1] for i in range(60, 100))
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = [(None, "a" * 900), (None, "a" * 900), (1, "b" * 900), (1, "b" * 900)]
