@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,24 +15,43 @@ from cohortkit.llm.tables import settle
 
 #: Rows that one task orders when a shard is permuted.
 ROWS_PER_BUCKET = 200_000
+_MOST_BALLS = 10**9
+
+
+def _drawn(draw: np.random.Generator, colours: np.ndarray, count: int) -> np.ndarray:
+    """How many of ``count`` balls have each colour, drawn without replacement.
+
+    The generator takes fewer than 10^9 balls. For more, each number comes from the normal
+    distribution, from which it differs by less than one ball in ten thousand; totals stay exact.
+    """
+    if colours.sum() < _MOST_BALLS:
+        return draw.multivariate_hypergeometric(colours, count, method="marginals")
+    found, left = np.zeros_like(colours), int(colours.sum())
+    for k, own in enumerate(colours.tolist()):
+        share, others = own / max(1, left), left - own
+        spread = math.sqrt(count * share * (1 - share) * max(0, left - count) / max(1, left - 1))
+        found[k] = min(own, count, max(0, count - others, round(draw.normal(count * share, spread))))
+        count, left = count - int(found[k]), others
+    return found
 
 
-def communication_matrix(rows_per_partition: list[int], n_shards: int, seed: int) -> np.ndarray:
-    """How many rows each partition sends to each shard in a uniform shuffle.
+def shard_counts(starts: list[int], n_shards: int, seed: int, partition: int) -> np.ndarray:
+    """One row of the communication matrix: how many rows a partition sends to each shard in a uniform shuffle.
 
-    Shard sizes differ by one row at most. Row ``p`` is drawn from the multivariate
-    hypergeometric distribution over what is still free in the shards, which gives the
-    counts the same law as a shuffle of all rows at once.
+    ``starts`` has the number of rows before each partition, and last the number of all rows.
+    Shard sizes differ by one row at most. The partitions are halved again and again; how the
+    rows of a half fall on the shards is drawn from the multivariate hypergeometric
+    distribution, with the same draw wherever it is made. So each partition finds its own row,
+    all rows together have the law of one shuffle, and nobody holds the matrix.
     """
-    total = sum(rows_per_partition)
-    free = np.full(n_shards, total // n_shards, np.int64)
-    free[: total % n_shards] += 1
-    draw = np.random.default_rng(seed)
-    matrix = np.zeros((len(rows_per_partition), n_shards), np.int64)
-    for p, rows in enumerate(rows_per_partition):
-        matrix[p] = draw.multivariate_hypergeometric(free, rows, method="marginals")
-        free -= matrix[p]
-    return matrix
+    share = np.full(n_shards, starts[-1] // n_shards, np.int64)
+    share[: starts[-1] % n_shards] += 1
+    low, high = 0, len(starts) - 1
+    while high - low > 1:
+        middle = (low + high) // 2
+        half = _drawn(np.random.default_rng([seed, low, high]), share, starts[middle] - starts[low])
+        low, high, share = (low, middle, half) if partition < middle else (middle, high, share - half)
+    return share
 
 
 def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataFrame:
@@ -38,8 +59,8 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataF
 
     Adds ``shard`` (from 0) and ``slot``, a gapless random position from 0 within the shard;
     columns of ``rows`` with these names are replaced. The driver sees one count per
-    partition and draws the exact number of rows from each partition to each shard. Each
-    partition deals its rows in random order by these counts; after the exchange each shard
+    partition, and each task gets these. Each partition draws the exact number of rows that it
+    sends to each shard and deals its rows in random order by these counts; after the exchange each shard
     is permuted again, in buckets of bounded size. Nulls and repeated rows are dealt like
     any other row; an empty table gives an empty result.
     """
@@ -50,7 +71,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataF
     for r in counted:
         sizes[r["p"]] = r["count"]
     total = sum(sizes)
-    matrix = kept.sparkSession.sparkContext.broadcast(communication_matrix(sizes, n_shards, seed))
+    starts = np.cumsum([0, *sizes]).tolist()
     buckets = max(1, -(-total // (n_shards * ROWS_PER_BUCKET)))
     marks = ["_shard", "_bucket", "_order"]
     schema = T.StructType(kept.schema.fields + [T.StructField("_shard", T.IntegerType()),
@@ -63,7 +84,7 @@ def shuffle_into_shards(rows: DataFrame, n_shards: int, seed: int = 17) -> DataF
         draw, shards = np.random.default_rng([seed, p]), None
         for batch in batches:
             if shards is None:
-                shards = draw.permutation(np.repeat(np.arange(n_shards, dtype=np.int32), matrix.value[p]))
+                shards = draw.permutation(np.repeat(np.arange(n_shards, dtype=np.int32), shard_counts(starts, n_shards, seed, p)))
             n = batch.num_rows
             own = [shards[at:at + n], draw.integers(0, buckets, n, np.int32), draw.integers(0, 2**62, n, np.int64)]
             at += n

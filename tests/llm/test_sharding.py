@@ -1,19 +1,28 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
-from cohortkit.llm.sharding import communication_matrix, shuffle_into_shards
+from cohortkit.llm.sharding import shard_counts, shuffle_into_shards
 
 
-def test_matrix_is_exact():
-    matrix = communication_matrix([5, 0, 17, 3], 4, seed=1)
-    assert matrix.sum(axis=1).tolist() == [5, 0, 17, 3]
-    assert sorted(matrix.sum(axis=0).tolist()) == [6, 6, 6, 7]
+def matrix(sizes, n_shards, seed):
+    starts = np.cumsum([0, *sizes]).tolist()
+    return np.array([shard_counts(starts, n_shards, seed, p) for p in range(len(sizes))])
+
+
+@pytest.mark.parametrize("sizes", [[5, 0, 17, 3], [25], [0, 0, 1], [4 * 10**9, 7, 10**10, 0, 3 * 10**9]])
+def test_matrix_is_exact(sizes):
+    found = matrix(sizes, 4, seed=1)
+    assert found.min() >= 0 and found.sum(axis=1).tolist() == sizes
+    assert np.ptp(found.sum(axis=0)) <= 1
 
 
 def test_matrix_has_the_law_of_a_full_shuffle():
-    drawn = np.mean([communication_matrix([10, 30], 4, seed=s)[0] for s in range(2000)], axis=0)
-    assert np.allclose(drawn, 2.5, atol=0.15)
+    drawn = np.array([matrix([10, 20, 10], 4, seed=s) for s in range(3000)])
+    assert np.allclose(drawn.mean(axis=0), [[2.5] * 4, [5] * 4, [2.5] * 4], atol=0.15)
+    # A hypergeometric count: 10 of 40 rows fall on 10 places.
+    assert np.allclose(drawn[:, [0, 2]].var(axis=0), 10 * 0.25 * 0.75 * 30 / 39, atol=0.15)
 
 
 def test_every_row_gets_one_slot(spark):
