@@ -6,23 +6,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Host and path of a URL. The scheme can be missing in a list entry.
+_SCHEME, _REST = "[a-z][a-z0-9+.-]*://", r"(?:[^/?#@]*@)?([^/?#:]+)(?::\d*)?([^?#]*)"
+
+
+def _host_and_folders(url: Column, pattern: str) -> tuple[Column, Column]:
+    """The host in lower case without dots at its ends, and the parts of the path that are not empty."""
+    host = F.btrim(F.lower(F.regexp_extract(url, pattern, 1)), F.lit("."))
+    return host, F.array_remove(F.split(F.regexp_extract(url, pattern, 2), "/"), "")
+
+
+def _joined(host: Column, folders: Column) -> Column:
+    return F.array_join(F.concat(F.array(host), folders), "/")
+
+
+def entry_key(pattern: Column) -> Column:
+    """A list entry in the form in which URLs are looked up: ``http://Bad.Example./ads/`` is ``bad.example/ads``."""
+    return _joined(*_host_and_folders(F.trim(pattern), rf"(?i)^(?:{_SCHEME})?{_REST}"))
+
+
 def url_keys(url: Column) -> Column:
-    """Every list pattern that covers a URL: each parent domain, alone and with each leading part of the path."""
-    parts = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)(?::\d*)?([^?#]*)"
-    labels = F.split(F.lower(F.regexp_extract(url, parts, 1)), r"\.")
-    folders = F.array_remove(F.split(F.regexp_extract(url, parts, 2), "/"), "")
+    """Every list entry that would cover a URL: each parent domain, alone and with each leading part of the path."""
+    host, folders = _host_and_folders(url, rf"(?i)^{_SCHEME}{_REST}")
+    labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    paths = F.transform(F.sequence(F.lit(0), F.size(folders)), lambda i: F.array_join(F.concat(F.array(F.lit("")), F.slice(folders, F.lit(1), i)), "/"))
-    return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, p)))))
+    depths = F.sequence(F.lit(0), F.size(folders))
+    return F.array_distinct(F.flatten(F.transform(domains, lambda d: F.transform(depths, lambda n: _joined(d, F.slice(folders, F.lit(1), n))))))
 
 
 def list_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries (``pattern``, ``action``, ``dated``) into ``pattern``, ``since`` and ``until``.
 
     An ``add`` holds until the pattern's next entry; ``until`` is null if there is none. Of
-    entries with one date a ``remove`` wins. Entries with a null are left out.
+    entries with one date a ``remove`` wins. Capitals of the host, a scheme and slashes or dots
+    at the end make no difference. Entries with a null or without a host are left out.
     """
-    daily = entries.dropna(subset=["pattern", "action", "dated"]).groupBy("pattern", "dated").agg(F.max(F.col("action") == "remove").alias("removed"))
+    known = entries.dropna(subset=["pattern", "action", "dated"]).withColumn("pattern", entry_key(F.col("pattern"))).where("pattern <> ''")
+    daily = known.groupBy("pattern", "dated").agg(F.max(F.col("action") == "remove").alias("removed"))
     following = F.lead("dated").over(Window.partitionBy("pattern").orderBy("dated"))
     return daily.withColumn("until", following).where("not removed").select("pattern", F.col("dated").alias("since"), "until")
 
