@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -91,10 +91,12 @@ def _count_grams(batches):
 
 
 def _table(counts: DataFrame, languages: list[str], most: int) -> tuple[list, np.ndarray]:
-    """The ``most`` frequent items in ascending order, and their smoothed log frequencies per language."""
+    """The ``most`` frequent items of each language in ascending order, and their smoothed log frequencies per language."""
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     per_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{k}") for k, lang in enumerate(languages)]
-    top = sorted(counts.groupBy("item").agg(F.sum("n").alias("total"), *per_language).orderBy(F.desc("total"), "item").limit(most).collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
+    chosen = counts.withColumn("place", place).where(F.col("place") <= most).select("item").distinct()
+    top = sorted(counts.join(chosen, "item", "left_semi").groupBy("item").agg(F.sum("n"), *per_language).collect())
     seen = np.array([r[2:] for r in top], np.float64).reshape(len(top), len(languages))
     share = (seen + 0.5) / (np.array([totals.get(lang, 0) for lang in languages]) + 0.5 * (len(top) + 1))
     logs = np.log(share)
@@ -102,11 +104,11 @@ def _table(counts: DataFrame, languages: list[str], most: int) -> tuple[list, np
 
 
 def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
-                         words: int = 60_000, grams: int = 60_000) -> LanguageModel:
-    """Count every word of every labelled text and keep the most frequent ones.
+                         words: int = 30_000, grams: int = 30_000) -> LanguageModel:
+    """Count every word of every labelled text and keep the most frequent ones of each language.
 
-    ``words`` and ``grams`` bound the size of the model, not the text that is counted: words
-    beyond it are scored by their character n-grams. Rows without a text or a language teach
+    ``words`` and ``grams`` bound the model's size per language, so that a large language takes
+    no room from a small one. They do not bound the text that is counted: words beyond them are scored by their character n-grams. Rows without a text or a language teach
     nothing. Other columns are not read.
     """
     labelled = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()

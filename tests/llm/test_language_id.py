@@ -23,6 +23,12 @@ def test_unseen_words_odd_texts_and_ties(spark):
     assert sorted(found) == [(1, "en"), (2, "und"), (3, "und"), (4, "und"), (5, "de"), (5, "de")]
 
 
+def test_small_languages_keep_their_words(spark):
+    large = [(i, " ".join(f"{a}{b}" for a in "bcdfg" for b in "aeiou"), "big", "") for i in range(50)]
+    model = train_language_model(spark.createDataFrame([*large, (99, "zy zy wy", "small", "")], SCHEMA), words=2, grams=5)
+    assert {"zy", "wy"} < set(model.words) and len(model.words) == 4
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = train_language_model(none)
