@@ -12,6 +12,10 @@ _NUMBER, _NAME, _UNIT, _POINT = "\ue000", "\ue001", "\ue002", "\ue003"
 _OWN = f"{_NUMBER}-{_POINT}"
 _SLOTS = f"[{_NUMBER}{_NAME}{_UNIT}]"
 _UNITS = "mm|cm|m|km|in|ft|miles?|mg|g|kg|lbs?|ml|l|s|sec|seconds?|min|minutes?|h|hours?|days?|weeks?|months?|years?|km/h|mph|dollars?|euros?|percent"
+#: Scripts written without spaces; each of their characters counts as a word.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Shorter items say too little to be searched for.
+SHORTEST_ITEM = 3
 #: A benchmark's windows are broadcast up to this count (16 bytes each), and joined by a shuffle beyond it.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -25,6 +29,7 @@ def _tokens(text: Column, keep_values: bool = False) -> Column:
     text = F.regexp_replace(text, r"(?<=\p{Nd})[.,](?=\p{Nd})", _POINT)
     text = F.regexp_replace(text, rf"(?<=\p{{Nd}} ?)(?i:{_UNITS})(?![\p{{L}}\p{{M}}])", " " + _UNIT + value)
     text = F.regexp_replace(text, rf"\p{{Nd}}[\p{{Nd}}{_POINT}]*", f" {_NUMBER}{value} ")
+    text = F.regexp_replace(text, _UNSPACED, " $0 ")
     return F.array_remove(F.split(text, rf"[^\p{{L}}\p{{M}}\p{{N}}{_OWN}]+"), "")
 
 
@@ -118,11 +123,23 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, window: int = 5,
     ``doc_id``, ``item_id``, ``similarity``, ``consistency`` (1 for an item without slots) and
     ``same_values``, whether all values of an occurrence are the item's own.
 
-    Items of fewer words than a window, null texts and null ids match nothing. Rows that share
-    an id count as one text. Other columns are not read.
+    Items of fewer words than a window are searched whole and must have their own values; those
+    below ``SHORTEST_ITEM`` words match nothing. Scripts without spaces count by character. Null
+    texts and null ids match nothing. Rows that share an id count as one text. Other columns are
+    not read.
     """
     docs = docs.select("doc_id", F.col("text").cast("string").alias("text")).dropna()
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).dropna().distinct()
+    items = settle(items.withColumn("length", F.least(F.size(_tokens(_free(F.col("text")))), F.lit(window))))
+    lengths = {r[0] for r in items.select("length").distinct().collect() if r[0] >= SHORTEST_ITEM}
+    found = _find_items(docs, items.where(F.col("length") == window), window, similarity, consistency)
+    for length in sorted(lengths - {window}):
+        found = found.union(_find_items(docs, items.where(F.col("length") == length), length, similarity, consistency).where("same_values"))
+    return found
+
+
+def _find_items(docs: DataFrame, items: DataFrame, window: int, similarity: float, consistency: float) -> DataFrame:
+    """The search with windows of one length."""
     theirs = settle(_item_windows(items, window))
     names = sorted(r[0] for r in theirs.select("names").distinct().collect()) or [0]
     wanted = settle(theirs.select("item_id", "window").distinct())

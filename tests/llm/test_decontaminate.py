@@ -47,6 +47,12 @@ def test_each_occurrence_is_judged_by_itself(spark):
         (1, 1): True, (2, 1): True, (3, 1): True, (4, 1): False, (5, 2): True, (5, 3): True}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese, sum_ = "小明有五个苹果他给了小红两个还剩几个", "What is 12 + 30?"
+    docs = [(1, f"Practice sheet. {sum_} Write it down"), (2, "What is 7 + 5? What is 12 + 31?"), (3, f"今天的题目：{chinese}？请回答"), (4, "小红今天去学校，老师给了她五个苹果"), (5, "what is it")]
+    assert found(spark, docs, [(1, sum_), (2, chinese + "？"), (3, "What is")]) == {(1, 1): True, (3, 2): True}
+
+
 def test_empty_tables(spark):
     assert found(spark, [], [(1, QUESTION)]) == {}
     assert found(spark, [(1, QUESTION)], []) == {}
