@@ -23,29 +23,40 @@ from cohortkit.workspace import run_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents that are badly written or toxic."""
+    """Reject documents that are badly written or toxic. Each row is judged by itself; a null text counts as empty."""
     model = train_quality_model(docs, read_table(spark, data_dir, "labels"))
     return docs.where(quality_score(docs, model) >= GOOD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that an earlier document has; every document stays."""
+    """Drop lines that an earlier document has; every document stays. Rows with one id count as one document."""
     kept = drop_shared_lines(docs).drop("n_lines", "n_dropped")
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Number each row by its id and text: ids can be missing, or stand for several texts."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and rows without an id."""
-    others = simhash_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(others, "doc_id", "left_anti").withColumn("_unnamed", unnamed)
-            .dropDuplicates(["doc_id", "_unnamed"]).select(*docs.columns))
+    """Keep the document with the smallest id of each group of near copies.
+
+    Different texts with one id are different documents. A document without an id stays only if
+    no copy has one. Null and empty texts are copies of each other.
+    """
+    rows = _with_row(docs)
+    groups = simhash_groups(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(first).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row", "doc_id"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, also those without an id. Null texts stay."""
+    rows = _with_row(docs)
+    leaks = find_benchmark_items(rows.select(F.col("_row").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")).distinct(), "_row", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
