@@ -126,19 +126,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6
     """Train the text view and the page view on ``labels`` and on each other's pseudo-labels.
 
     A document is good if its label has ``quality`` 1 and ``toxic`` 0. At most ``sample_rows``
-    labelled and as many unlabelled documents are read to fit the model, chosen by a hash of
-    their id. In each round each view labels the unlabelled documents it is ``confident`` about,
-    and the other view learns from them too. A quarter of the labelled rows is kept apart to
-    calibrate the views and weigh them against each other. Labels with a null are left out.
-    Without any label all documents score 1.
+    labelled documents are read to fit the model, chosen by a hash of their id. In each round
+    each view labels every unlabelled document; the other view learns from those it is
+    ``confident`` about, again from ``sample_rows`` at most. A quarter of the labelled rows is
+    kept apart to calibrate the views and weigh them against each other. Labels with a null are
+    left out. Without any label all documents score 1.
     """
     graded = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality", "toxic").dropna().dropDuplicates(["doc_id"])
               .select("doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int").alias("good")))
-    order = F.xxhash64("doc_id")
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).dropna()
-    known = ids.join(graded, "doc_id").orderBy(order, "doc_id").limit(sample_rows)
-    pool = ids.join(graded, "doc_id", "left_anti").orderBy(order, "doc_id").limit(sample_rows).withColumn("good", F.lit(None).cast("int"))
-    chosen = settle(known.union(pool).dropDuplicates(["doc_id"]))
+    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).dropna().distinct()
+    chosen = settle(ids.join(graded, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     sample = settle(_described(docs.join(F.broadcast(chosen), "doc_id", "left_semi")).dropDuplicates(["doc_id"]).join(F.broadcast(chosen), "doc_id"))
 
     totals = {r["good"]: r["count"] for r in sample.groupBy("good").count().collect()}
@@ -146,11 +143,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6
     if not good or not bad:
         return QualityModel({}, View(np.zeros(0), 0.0), {}, View(np.zeros(0), 0.0), np.array([0.0, 0.0, 30.0 if good or not bad else -30.0]))
 
-    labelled = sample.where("good is not null")
-
     def frequent(column: str, most: int) -> dict[str, int]:
         """The features whose share differs most between good and bad documents, for their number."""
-        counts = labelled.select("good", F.explode(column).alias("f")).groupBy("f").agg(
+        counts = sample.select("good", F.explode(column).alias("f")).groupBy("f").agg(
             F.sum("good").alias("g"), F.sum(1 - F.col("good")).alias("b")).where("g + b >= 3")
         share = (F.col("g") + F.col("b") + 1) / (good + bad + 2)
         gap = F.abs(F.col("g") / good - F.col("b") / bad) / F.sqrt(share * (1 - share))
@@ -161,33 +156,51 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6
     def numbered(batches):
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *[pa.array([[known[f] for f in fs if f in known] for fs in batch.column(k).to_pylist()], pa.list_(pa.int32()))
-                                                     for k, known in ((2, tokens), (3, pages))]], ["doc_id", "good", "tokens", "page"])
-
-    rows = sorted(sample.select("doc_id", "good", "tokens", "page").mapInArrow(
-        numbered, "doc_id long, good int, tokens array<int>, page array<int>").collect())
-    given = np.array([r["good"] is not None for r in rows])
-    truth = np.array([r["good"] or 0 for r in rows], np.float64)
-    held = given & (np.random.default_rng(5).random(len(rows)) < 0.25)
-    if len(set(truth[held])) < 2 or len(set(truth[given & ~held])) < 2:
+                [batch.column(0), *[pa.array([[known[f] for f in fs if f in known] for fs in batch.column(k).to_pylist()], pa.list_(pa.int32()))
+                                    for k, known in ((1, tokens), (2, pages))]], ["doc_id", "tokens", "page"])
+
+    def features(described: DataFrame) -> DataFrame:
+        return described.select("doc_id", "tokens", "page").mapInArrow(numbered, "doc_id long, tokens array<int>, page array<int>")
+
+    rows = sorted(features(sample).join(F.broadcast(chosen), "doc_id").collect())
+    unlabelled = settle(features(_described(docs)).join(graded, "doc_id", "left_anti"))
+    truth = np.array([r["good"] for r in rows], np.float64)
+    held = np.random.default_rng(5).random(len(rows)) < 0.25
+    if len(set(truth[held])) < 2 or len(set(truth[~held])) < 2:
         held = np.zeros(len(rows), bool)
-    views = [_Sparse([r[c] for r in rows], max(1, len(f))) for c, f in (("tokens", tokens), ("page", pages))]
-    targets = [(truth, (given & ~held).astype(float)) for _ in views]
-    calibrating = held if held.any() else given
+    names, widths = ["tokens", "page"], [max(1, len(tokens)), max(1, len(pages))]
+    own = [_Sparse([r[c] for r in rows], w) for c, w in zip(names, widths)]
+    calibrating = held if held.any() else np.ones(len(rows), bool)
 
     def calibrated(logits: list[np.ndarray]) -> np.ndarray:
         """How far to trust each view's logits, and an offset, from the rows kept apart."""
         return _weigh(np.stack([np.clip(x, -12, 12) for x in logits] + [np.ones(len(rows))])[:, calibrating], truth[calibrating])
 
+    def fit(guessed: list[list]) -> list[View]:
+        """Fit each view to the labelled rows and to the rows that the other view is sure of."""
+        return [_Sparse([*(r[c] for r in rows), *(g["features"] for g in more)], w)
+                .fit(np.append(truth, [g["good"] for g in more]), np.append((~held).astype(float), np.full(len(more), 0.3)))
+                for c, w, more in zip(names, widths, guessed)]
+
+    fitted = fit([[], []])
     for _ in range(rounds):
-        logits = [v.logits(v.fit(*t)) for v, t in zip(views, targets)]
-        guesses = [_sigmoid(x * scale + offset) for x in logits for scale, offset in [calibrated([x])]]
-        # each view learns from what the other is sure of
-        targets = [(np.where(given, truth, g > 0.5), np.where(given, given & ~held, 0.3 * (np.maximum(g, 1 - g) >= confident)))
-                   for g in reversed(guesses)]
-    fitted = [v.fit(*t) for v, t in zip(views, targets)]
-    blend = calibrated([v.logits(f) for v, f in zip(views, fitted)])
-    return QualityModel(tokens, fitted[0], pages, fitted[1], blend)
+        trust = [calibrated([x.logits(v)]) for x, v in zip(own, fitted)]
+        guessed = [_confident(unlabelled, names[k], names[1 - k], fitted[k], trust[k], confident, sample_rows) for k in (1, 0)]
+        fitted = fit(guessed)
+    return QualityModel(tokens, fitted[0], pages, fitted[1], calibrated([x.logits(v) for x, v in zip(own, fitted)]))
+
+
+def _confident(unlabelled: DataFrame, view: str, other: str, fitted: View, trust: np.ndarray, confident: float, most: int) -> list:
+    """Label all unlabelled documents by one view and return the ``other`` view's features of those it is sure about, up to ``most``."""
+
+    def guess(batches):
+        for batch in batches:
+            good = _sigmoid(np.clip(_Sparse(batch.column(1).to_pylist(), len(fitted.weights)).logits(fitted), -12, 12) * trust[0] + trust[1])
+            sure = pa.array(np.maximum(good, 1 - good) >= confident)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array((good > 0.5).astype(np.int32)), batch.column(2)], ["doc_id", "good", "features"]).filter(sure)
+
+    sure = unlabelled.select("doc_id", view, other).mapInArrow(guess, "doc_id long, good int, features array<int>")
+    return sure.orderBy(F.xxhash64("doc_id"), "doc_id", "features").limit(most).collect()
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:
