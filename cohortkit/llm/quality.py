@@ -16,6 +16,8 @@ from cohortkit.llm.tables import settle
 _TOKEN = re.compile(r"[^\W\d_]+|[^\w\s]+")
 METADATA = ["lang", "source", "n_chars"]
 _LEVELS = 8
+#: Texts whose features a task holds at a time.
+_TOGETHER = 500
 
 
 @dataclass(frozen=True)
@@ -155,15 +157,17 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 6
 
     def numbered(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array([[known[f] for f in fs if f in known] for fs in batch.column(k).to_pylist()], pa.list_(pa.int32()))
-                                    for k, known in ((1, tokens), (2, pages))]], ["doc_id", "tokens", "page"])
-
-    def features(described: DataFrame) -> DataFrame:
-        return described.select("doc_id", "tokens", "page").mapInArrow(numbered, "doc_id long, tokens array<int>, page array<int>")
-
-    rows = sorted(features(sample).join(F.broadcast(chosen), "doc_id").collect())
-    unlabelled = settle(features(_described(docs)).join(graded, "doc_id", "left_anti"))
+            for at in range(0, batch.num_rows, _TOGETHER):
+                part = batch.slice(at, _TOGETHER)
+                texts, *rest = (c.to_pylist() for c in part.columns[1:])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([[tokens[t] for t in content_tokens(x) & tokens.keys()] for x in texts], pa.list_(pa.int32())),
+                     pa.array([[pages[f] for f in page_features(*x) & pages.keys()] for x in zip(texts, *rest)], pa.list_(pa.int32()))], ["doc_id", "tokens", "page"])
+
+    # Every text is read once for its features; the rounds read these.
+    numbers = settle(docs.select(*_columns(docs)).mapInArrow(numbered, "doc_id long, tokens array<int>, page array<int>"))
+    rows = sorted(numbers.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect())
+    unlabelled = settle(numbers.join(graded, "doc_id", "left_anti"))
     truth = np.array([r["good"] for r in rows], np.float64)
     held = np.random.default_rng(5).random(len(rows)) < 0.25
     if len(set(truth[held])) < 2 or len(set(truth[~held])) < 2:
