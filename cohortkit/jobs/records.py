@@ -77,7 +77,7 @@ def export_by_study_month(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, "metadata_by_study_month")
     year, month = study_month(F.col("date"))
     written = sinks.write_parquet(metadata(spark, data_dir).withColumns({"study_year": year, "study_month": month}), path, ["study_year", "study_month"])
-    columns = metadata(spark, data_dir).schema.add("study_year", "int").add("study_month", "int")
+    columns = metadata(spark, data_dir).schema.add("study_year", "integer").add("study_month", "integer")
     stored = spark.read.schema(columns).parquet(path).groupBy("study_year", "study_month").count().collect()
     if sum(r["count"] for r in stored) != written:
         raise RuntimeError(f"{path} does not hold the {written} records written")

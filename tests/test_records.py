@@ -37,6 +37,15 @@ def test_sex_and_flags(spark, folder):
     assert len(flags) == 8 and flags.pop("survival") == (2, 1) and set(flags.values()) == {(0, 0)}
 
 
+def test_export_by_study_month(spark, folder):
+    data = folder([{"date": "March 5, 2020"}, {"date": "2020-03-09"}, {"date": "2020"}, {"date": "n/a"}])
+    assert {tuple(r) for r in records.export_by_study_month(spark, data).collect()} == {(2020, 3, 2), (2020, None, 1), (None, None, 1)}
+
+
+def test_export_of_an_empty_table(spark, folder):
+    assert records.export_by_study_month(spark, folder([])).count() == 0
+
+
 def test_patients_that_disagree(spark, folder):
     data = folder([{"patientid": "a", "sex": "m", "age": 40}, {"patientid": "a", "sex": "M", "age": 42}, {"patientid": "b", "sex": "F", "age": 40},
                    {"patientid": "b", "sex": "M"}, {"patientid": "c", "age": 1}, {"patientid": "c", "age": 4}])
