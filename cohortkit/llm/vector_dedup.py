@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ _TABLES = 6
 _SETTLED = 0.001
 #: Vectors with links that recall is measured on, and the draws of so many vectors made to find them.
 _LINKED, _DRAWS, _DRAWN = 100, 16, 1024
+#: Numbers in the vectors that one pass of the recall measurement asks about: 32 MB in double precision.
+_QUERY_VALUES = 1 << 22
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -30,34 +33,61 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _blocks(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Gather the ``id`` and ``vector`` of each key's rows; a key with more than a block of rows is dealt into several."""
-    rows = settle(rows)
-    sizes = settle(rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks")))
+def _gather(dealt: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring the rows of each block together as lists."""
+    lists = [F.collect_list(c).alias(c) for c in ("id", "vector", "fresh")]
+    return dealt.groupBy(*keys, "block").agg(*lists).where(F.size("id") > 1)
+
+
+def _cell_blocks(cells: DataFrame) -> DataFrame:
+    """Gather the vectors of each cell; a cell of more than a block of rows is dealt into several."""
+    rows, keys = settle(cells), ["label", "cell"]
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     dealt = rows.join(sizes, keys).withColumn("block", F.pmod(F.xxhash64("id", *keys), F.col("blocks")))
-    return dealt.groupBy(*keys, "block").agg(F.collect_list("id").alias("ids"), F.collect_list("vector").alias("vectors")).where(F.size("ids") > 1)
+    return _gather(dealt.withColumn("fresh", F.lit(True)), keys)
+
+
+def _neighbour_blocks(graph: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Gather each vector (``pivot``) with its neighbours in both directions, if any of them is fresh.
+
+    Only narrow rows are exchanged to find these; vectors join them afterwards.
+    """
+
+    def end(pivot: str, member: str, fresh: Column) -> Column:
+        return F.struct(F.col(pivot).alias("pivot"), F.col(member).alias("id"), fresh.alias("fresh"))
+
+    ends = graph.select(F.inline(F.array(end("a", "b", F.col("fresh")), end("b", "a", F.col("fresh")), end("a", "a", F.lit(False)))))
+    sizes = ends.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.max("fresh").alias("any")).where("any")
+    around = ends.join(sizes, "pivot").groupBy("pivot", "id", "blocks").agg(F.max("fresh").alias("fresh"))
+    dealt = around.join(vectors.select("id", "vector"), "id").withColumn("block", F.pmod(F.xxhash64("id", "pivot"), F.col("blocks")))
+    return _gather(dealt, ["pivot"])
 
 
 def _nearest_within(blocks: DataFrame, count: int) -> DataFrame:
-    """The ``count`` most similar members of its own block for every member."""
+    """The ``count`` most similar members of its own block for every member, from pairs with a fresh member."""
 
     def run(batches):
         for batch in batches:
-            for ids, vectors in zip(batch.column(0), batch.column(1)):
-                ids, rows = ids.values.to_numpy(), _matrix(vectors.values)
+            for ids, vectors, fresh in zip(*batch.columns):
+                ids, rows, fresh = ids.values.to_numpy(), _matrix(vectors.values), fresh.values.to_numpy(zero_copy_only=False)
                 cosine = rows @ rows.T
+                cosine[np.ix_(~fresh, ~fresh)] = -2
                 np.fill_diagonal(cosine, -2)
                 k = min(count, len(ids) - 1)
                 best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, k)), pa.array(ids[best].ravel()),
-                                                  pa.array(np.take_along_axis(cosine, best, 1).ravel())], ["a", "b", "cosine"])
+                near = np.take_along_axis(cosine, best, 1).ravel()
+                found = near > -2
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, k)[found]), pa.array(ids[best].ravel()[found]), pa.array(near[found])],
+                                                 ["a", "b", "cosine"])
 
-    return blocks.select("ids", "vectors").mapInArrow(run, "a long, b long, cosine double").where("a <> b")
+    return blocks.select("id", "vector", "fresh").mapInArrow(run, "a long, b long, cosine double").withColumn("fresh", F.lit(True))
 
 
 def _best(edges: DataFrame, count: int) -> DataFrame:
+    """The ``count`` nearest neighbours of each vector; those that were in its list before are not fresh."""
     order = Window.partitionBy("a").orderBy(F.desc("cosine"), "b")
-    edges = edges.groupBy("a", "b").agg(F.max("cosine").alias("cosine"))  # a pair's cosine may differ in its last bits between blocks
+    # a pair's cosine may differ in its last bits between blocks
+    edges = edges.repartition("a").groupBy("a", "b").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
     return settle(edges.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).drop("rank"))
 
 
@@ -77,41 +107,48 @@ def _cells(vectors: DataFrame, size: int, largest_label: int, seed: int = 11) ->
     return vectors.select("id", "label", "vector").mapInArrow(run, "id long, label long, vector array<float>, cell long")
 
 
-def _changed(after: DataFrame, before: DataFrame) -> float:
+def _changed(graph: DataFrame) -> float:
     """The share of neighbours that were not in the lists before."""
-    known = before.select("a", "b", F.lit(True).alias("known"))
-    row = after.join(known, ["a", "b"], "left").agg(F.count("*").alias("all"), F.count("known").alias("known")).first()
-    return 1 - row["known"] / row["all"] if row["all"] else 0.0
+    return graph.agg(F.avg(F.col("fresh").cast("int"))).first()[0] or 0.0
 
 
 def _recall(vectors: DataFrame, roots: DataFrame, threshold: float) -> float:
     """The share of a vector's true links that lie within its component, as a mean over vectors that have links.
 
-    Vectors are drawn and compared with all others until ``_LINKED`` of them have links. If links
-    are so rare that ``_DRAWS`` draws hold fewer, the mean is over those.
+    ``_DRAWN`` vectors are drawn and compared with all others. If fewer than ``_LINKED`` of them
+    have links, more are drawn, up to ``_DRAWS`` times as many, in as few passes over the table
+    as their size allows. If links are rarer still, the mean is over those found.
     """
     placed = settle(vectors.join(roots, vectors.id == roots.node, "left")
                     .select("id", "label", "vector", F.coalesce("root", "id").alias("root"), F.xxhash64("id").alias("turn")))
-    rest, shares = placed, []
-    for _ in range(_DRAWS):
-        asked = rest.orderBy("turn").limit(_DRAWN).toArrow().combine_chunks()
-        if not asked.num_rows or len(shares) >= _LINKED:
+    rest, shares, left, draw = placed, [], _DRAWS * _DRAWN, _DRAWN
+    while left > 0 and len(shares) < _LINKED:
+        asked = rest.orderBy("turn").limit(min(draw, left)).toArrow().combine_chunks()
+        if not asked.num_rows:
             break
         ids, labels, own_roots = (asked[c].to_numpy() for c in ("id", "label", "root"))
         queries = _matrix(pa.concat_arrays(asked["vector"].chunks))
 
         def run(batches, ids=ids, labels=labels, own_roots=own_roots, queries=queries):
             for batch in batches:
-                if batch.num_rows:
-                    own, label, root = (batch.column(i).to_numpy() for i in (0, 1, 3))
-                    linked = (_matrix(batch.column(2)) @ queries.T >= threshold) & (label[:, None] == labels) & (own[:, None] != ids)
-                    within = (linked & (root[:, None] == own_roots)).sum(0)
-                    some = linked.any(0)
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(linked.sum(0)[some]), pa.array(within[some])], ["id", "links", "within"])
+                if not batch.num_rows:
+                    continue
+                own, label, root = (batch.column(i).to_numpy() for i in (0, 1, 3))
+                rows = _matrix(batch.column(2))
+                for kind in np.unique(label):
+                    mine, theirs = np.flatnonzero(label == kind), np.flatnonzero(labels == kind)
+                    for start in range(0, len(theirs), _DRAWN):
+                        at = theirs[start:start + _DRAWN]
+                        linked = (rows[mine] @ queries[at].T >= threshold) & (own[mine, None] != ids[at])
+                        within = (linked & (root[mine, None] == own_roots[at])).sum(0)
+                        some = linked.any(0)
+                        yield pa.RecordBatch.from_arrays([pa.array(ids[at][some]), pa.array(linked.sum(0)[some]), pa.array(within[some])],
+                                                         ["id", "links", "within"])
 
         true = placed.select("id", "label", "vector", "root").mapInArrow(run, "id long, links long, within long")
         shares += [r["share"] for r in true.groupBy("id").agg((F.sum("within") / F.sum("links")).alias("share")).collect()]
-        rest = placed.where(F.col("turn") > asked["turn"][-1].as_py())
+        rest, left = placed.where(F.col("turn") > asked["turn"][-1].as_py()), left - asked.num_rows
+        draw = max(_DRAWN, _QUERY_VALUES // queries.shape[1])
     return sum(shares) / len(shares) if shares else 1.0
 
 
@@ -180,9 +217,9 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float =
 
     Takes ``vec_id``, ``embedding`` and ``label``; returns, for every row, ``vec_id``,
     ``n_links`` and ``component_id``, the smallest id reachable by links. Equal vectors are
-    searched once. A first neighbour graph comes from random cells. In each round all
-    neighbours of a vector are compared with each other and keep the nearest, until hardly any
-    list changes. Some vectors are then compared with the whole table; if less than ``recall``
+    searched once. A first neighbour graph comes from random cells. In each round the
+    neighbours of a vector are compared with each other, but for pairs that were neighbours
+    there before, and keep the nearest, until hardly any list changes. Some vectors are then compared with the whole table; if less than ``recall``
     of their links is found, rounds go on with longer lists, and if the longest do not suffice,
     all vectors of a label are compared. Links are then counted over whole components.
 
@@ -193,35 +230,32 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.98, recall: float =
     rows = rows.withColumn("label", F.when(usable(F.col("vector")), F.col("label")))
     classes = settle(rows.where("label is not null and vec_id is not null").groupBy("label", "vector")
                      .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    links = []
+    components = []
     for size in [r[0] for r in classes.select(F.size("vector")).distinct().collect()]:
         vectors = classes.where(F.size("vector") == size)
         largest = vectors.groupBy("label").count().agg(F.max("count")).first()[0]
         count = NEIGHBOURS
-        graph = _best(_nearest_within(_blocks(_cells(vectors, size, largest), ["label", "cell"]), count), count)
+        graph = _best(_nearest_within(_cell_blocks(_cells(vectors, size, largest)), count), count)
         while True:
-            both = graph.select("a", "b").union(graph.select("b", "a")).union(graph.select("a", F.col("a").alias("b"))).distinct()
-            around = both.join(vectors.select(F.col("id").alias("b"), "vector"), "b").select(F.col("a").alias("pivot"), F.col("b").alias("id"), "vector")
-            before, graph = graph, _best(graph.union(_nearest_within(_blocks(around, ["pivot"]), count)), count)
-            if _changed(graph, before) > _SETTLED:
+            found = _nearest_within(_neighbour_blocks(graph, vectors), count)
+            graph = _best(graph.withColumn("fresh", F.lit(False)).union(found), count)
+            if _changed(graph) > _SETTLED:
                 continue
-            near = graph.where(F.col("cosine") >= threshold).select("a", "b")
-            if _recall(vectors, connected_components(near), threshold) >= recall:
+            roots = connected_components(graph.where(F.col("cosine") >= threshold))
+            if _recall(vectors, roots, threshold) >= recall:
                 break
             if count >= _LENGTHENED * NEIGHBOURS:
-                near = settle(_compare_all(vectors, threshold))
+                roots = connected_components(_compare_all(vectors, threshold))
                 break
             count *= 2
-        links.append(near)
-    if not links:
+            graph = graph.withColumn("fresh", F.lit(True))
+        components.append(roots)
+    if not components:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    all_links = links[0]
-    for more in links[1:]:
-        all_links = all_links.union(more)
-    roots = connected_components(all_links)
+    roots = reduce(DataFrame.union, components)
     counts = _link_counts(classes.join(roots, classes.id == roots.node).select("root", "id", "vector", "copies"), threshold)
-    found = settle(classes.join(roots, classes.id == roots.node, "left").join(counts, "id", "left")
+    placed = settle(classes.join(roots, classes.id == roots.node, "left").join(counts, "id", "left")
                    .select("label", "vector", F.coalesce("root", "id").alias("component_id"),
                            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    return rows.join(found, ["label", "vector"], "left").select(
+    return rows.join(placed, ["label", "vector"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
