@@ -1,3 +1,6 @@
+import numpy as np
+
+from cohortkit.llm import repeats
 from cohortkit.llm.line_dedup import drop_shared_lines
 
 SCHEMA = "doc_id long, text string, n_lines string"
@@ -35,3 +38,22 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     found = drop_shared_lines(spark.createDataFrame(rows, SCHEMA)).collect()
     assert [r.n_dropped for r in found] == [0, 0, 0]
     assert drop_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_full_filter_changes_nothing(spark, monkeypatch):
+    """With far more lines than bits every line is suspected, and only real repeats go."""
+    monkeypatch.setattr(repeats, "FILTER_BITS", 2048)
+    rows = [(i, "\n".join(f"line number {(i * 37 + j * j) % 9000}" for j in range(60))) for i in range(300)]
+    docs = spark.createDataFrame([(*r, "extra") for r in rows], SCHEMA).repartition(7)
+    assert {r.doc_id: (r.text, r.n_lines, r.n_dropped) for r in drop_shared_lines(docs).collect()} == plain(rows)
+
+
+def test_filter_holds_every_repeat_within_and_across_tasks(spark):
+    def hashes_of(batch):
+        return batch.column("h").to_numpy().astype(np.uint64)
+
+    numbers = [7919 * i for i in range(3000)] + [7919 * i for i in range(0, 3000, 10)]
+    docs = spark.createDataFrame([(n,) for n in numbers], "h long").repartition(5)
+    bits = repeats.seen_twice_filter(docs, hashes_of, ["h"]).value
+    hit = repeats.maybe_repeated(bits, np.array(numbers[:3000], np.uint64))
+    assert np.flatnonzero(hit).tolist() == list(range(0, 3000, 10))
