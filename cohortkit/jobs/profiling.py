@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortkit.jobs.common import cohort_rules, metadata, ranges
 from cohortkit.plans.cohort import processed_quality_metrics
-from cohortkit.operators import profiling
+from cohortkit.operators import dependencies, profiling
 from cohortkit.schema import NUMERIC_COLUMNS
 
 
@@ -80,3 +80,8 @@ def cleaning_quality_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = metadata(spark, data_dir)
     after = processed_quality_metrics(raw, cohort_rules(spark, data_dir))
     return profiling.quality_delta(raw, after)
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns that one or two others almost determine, with the share of records that break the pattern."""
+    return dependencies.column_dependencies(metadata(spark, data_dir))
