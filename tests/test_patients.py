@@ -1,5 +1,6 @@
 """Patient jobs against plain Python versions, on tables with NULLs, repeats and shuffled rules."""
 
+import random
 from collections import defaultdict
 
 from cohortkit.jobs import patients
@@ -115,6 +116,13 @@ def test_long_chains_and_crowded_blocks(spark):
     assert linked_groups(spark.createDataFrame([], "a string, b string")).count() == 0
 
 
+def test_long_chain_of_unordered_ids(spark):
+    order = random.Random(4).sample(range(20000), 20000)  # neighbours in the chain have unrelated ids
+    links = spark.createDataFrame([(f"p{a:05}", f"p{b:05}") for a, b in zip(order, order[1:])], "a string, b string")
+    found = linked_groups(links)
+    assert found.where("group_id = 'p00000' and group_size = 20000").count() == found.count() == 20000
+
+
 def test_location_overlap(spark, odd_dir):
     members = defaultdict(set)
     for r in rows(odd_dir, "xray_metadata"):
