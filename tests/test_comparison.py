@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
@@ -96,3 +97,12 @@ def test_search_from_a_stored_index(spark, tmp_path):
     searches = ["FEVER fever", "toux fièvre", "tie", "absent", "?!"]
     wanted = [row for s in searches for row in plain_search(Counter(t for t in texts if t is not None), s)]
     assert near(search_texts(spark, f"{tmp_path}/index", searches).collect(), wanted, 5)
+
+
+def test_word_lists_take_less_room_than_the_texts(spark, tmp_path):
+    draw = random.Random(3)
+    vocabulary = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(400)]
+    texts = [(" ".join(draw.choices(vocabulary, k=40)),) for _ in range(3000)]
+    index_texts(spark.createDataFrame(texts, "note string"), "note", f"{tmp_path}/index")
+    stored = {part: sum(f.stat().st_size for f in (tmp_path / "index" / part).rglob("*.parquet")) for part in ("texts", "words")}
+    assert 0 < stored["words"] < stored["texts"]
