@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -21,9 +22,19 @@ def _dense(values: np.ndarray) -> np.ndarray:
     return np.unique(values, return_inverse=True)[1]
 
 
+def _groups(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Small numbers, equal for rows that agree in both columns."""
+    width = int(y.max()) + 1
+    pairs = x * width + y
+    return pairs if (int(x.max()) + 1) * width <= len(x) else _dense(pairs)
+
+
 def _exceptions(groups: np.ndarray, dependent: np.ndarray) -> int:
     """Rows to remove so that equal groups have equal dependents: all but the most frequent value of each group."""
-    width = int(dependent.max()) + 1
+    height, width = int(groups.max()) + 1, int(dependent.max()) + 1
+    if height * width <= 8 * len(groups):
+        counts = np.bincount(dependent * height + groups, minlength=height * width)
+        return len(groups) - int(counts.reshape(width, height).max(axis=0).sum())
     pairs = np.sort(groups * width + dependent)
     starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
     group = pairs[starts] // width
@@ -31,39 +42,58 @@ def _exceptions(groups: np.ndarray, dependent: np.ndarray) -> int:
     return len(pairs) - int(best.sum())
 
 
-def _fewest_exceptions(rows: DataFrame, dependents: list[int], width: int, share: int) -> dict[Rule, int]:
+def _frequent_values(rows: DataFrame, width: int) -> list[np.ndarray]:
+    """For each column, all values that fill more than one in 64 rows, and perhaps a few others."""
+    columns = rows.select(*[F.col("codes")[c].alias(f"c{c}") for c in range(width)])
+    return [np.array(values, np.int64) for values in columns.freqItems(columns.columns, 1 / 64).first()]
+
+
+def _fewest_exceptions(rows: DataFrame, rules: list[Rule], frequent: list[np.ndarray], share: int) -> dict[Rule, int]:
     """For every rule, a number of exceptions that the whole table has at least.
 
     The exceptions of separate blocks of rows add up to no more than those of the table, so
-    blocks are counted where they lie. One family of blocks takes one in ``share`` rows. Another
-    takes, for each column, all rows of one in ``share`` of its values, in order of the value,
-    so that rare values are not torn apart. Each rule has the highest sum of the families that fit it.
+    blocks are counted where they lie. A rule looks at one in ``share`` rows, and each of them is in
+    one block only: with all rows that share its value in the first column of the determinant, or,
+    where that value is frequent, in the second. So rare values are not torn apart. Rows with
+    frequent values only are in blocks of any rows.
     """
-    chosen = [F.when(F.abs(F.xxhash64("codes")) % share == 0, F.lit(-1))]
-    chosen += [F.when(F.abs(F.xxhash64(F.lit(c), F.col("codes")[c])) % share == 0, F.lit(c)) for c in range(width)]
+    width = len(frequent)
+    sides: dict[tuple[int, int], list[int]] = {}
+    for x, y, a in rules:
+        sides.setdefault((x, y), []).append(a)
+    value = lambda c: F.col("codes")[c]
+    rare = lambda c: ~value(c).isin(frequent[c].tolist()) if len(frequent[c]) else F.lit(True)
+    chosen = [F.when(F.pmod(F.xxhash64("codes"), F.lit(share)) == 0, F.lit(-1))]
+    chosen += [F.when((F.pmod(F.xxhash64(F.lit(c), value(c)), F.lit(share)) == 0) & rare(c), F.lit(c)) for c in sorted({c for s in sides for c in s} - {-1})]
     dealt = rows.select(F.explode(F.array_compact(F.array(*chosen))).alias("family"), "codes")
     dealt = dealt.withColumn("place", F.when(F.col("family") >= 0, F.get("codes", F.col("family"))))
     dealt = dealt.repartitionByRange("family", "place", F.xxhash64("codes")).sortWithinPartitions("family", "place")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: Counter[Rule] = Counter()
         for batch in batches:
             families = batch.column(0).to_numpy()
             table = batch.column(1).flatten().to_numpy().reshape(len(families), width)
             for family in np.unique(families).tolist():
-                block = [_dense(c) for c in table[families == family].T]
-                found = []
-                for x, y in [*combinations(range(width), 2), *((x, -1) for x in range(width))]:
+                own = table[families == family].T
+                block, often = [_dense(c) for c in own], [np.isin(c, f) for c, f in zip(own, frequent)]
+                for (x, y), dependents in sides.items():
                     if family not in (-1, x, y):
                         continue
-                    groups = block[x] if y < 0 else _dense(block[x] * (int(block[y].max()) + 1) + block[y])
-                    if int(groups.max()) + 1 < len(groups):
-                        found += [(family, x, y, a, _exceptions(groups, block[a])) for a in dependents if a not in (x, y)]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["family", "x", "y", "a", "n"])
+                    others = [c for c in ((x, y) if family < 0 else (x,) if family == y else ()) if c >= 0]
+                    here = np.logical_and.reduce([often[c] for c in others]) if others else slice(None)
+                    first, second = (block[c][here] if c >= 0 else np.zeros_like(block[0][here]) for c in (x, y))
+                    if not len(first):
+                        continue
+                    groups = _groups(first, second)
+                    if np.bincount(groups).max() > 1:
+                        for a in dependents:
+                            sums[x, y, a] += _exceptions(groups, block[a][here])
+        if sums:
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (*zip(*sums), sums.values())], ["x", "y", "a", "n"])
 
-    sums = dealt.select("family", "codes").mapInArrow(count, "family long, x long, y long, a long, n long")
-    best = sums.groupBy("family", "x", "y", "a").agg(F.sum("n").alias("n")).groupBy("x", "y", "a").agg(F.max("n").alias("n"))
-    return {(r.x, r.y, r.a): r.n for r in best.collect()}
+    found = dealt.select("family", "codes").mapInArrow(count, "x long, y long, a long, n long")
+    return {(r.x, r.y, r.a): r.n for r in found.groupBy("x", "y", "a").agg(F.sum("n").alias("n")).collect()}
 
 
 def _all_exceptions(rows: DataFrame, rules: list[Rule], width: int) -> dict[Rule, int]:
@@ -85,6 +115,15 @@ def _all_exceptions(rows: DataFrame, rules: list[Rule], width: int) -> dict[Rule
     return {(x, y, a): found.get(((x + 1) * base + y + 1) * base + a, 0) for x, y, a in rules}
 
 
+def _sharing_rows(rows: DataFrame, x: int, frequent: np.ndarray) -> DataFrame:
+    """The rows whose value in one column occurs again; a row that is alone with its value is no exception to any rule."""
+    value = F.col("codes")[x]
+    often = value.isin(frequent.tolist()) if len(frequent) else F.lit(False)
+    rare = rows.where(~often).withColumn("value", value)
+    again = rare.groupBy("value").count().where("count > 1")
+    return rows.where(often).union(rare.join(again, "value", "left_semi").select("codes"))
+
+
 def column_dependencies(df: DataFrame, most: float = 0.01, share: int = 2) -> DataFrame:
     """Find columns that one or two others determine, but for a share of ``most`` of the distinct rows.
 
@@ -93,9 +132,9 @@ def column_dependencies(df: DataFrame, most: float = 0.01, share: int = 2) -> Da
     dependent needs all of it: no single column of a pair is enough, and the dependent is not
     nearly constant. NULL equals NULL and NaN equals NaN.
 
-    Most rules are ruled out by counts over blocks of rows, which can only be too low; the
-    others are counted over all rows. ``share`` (one in so many rows is in a block) changes the
-    time taken and not the result. Values are compared by 64-bit hashes. What reaches the driver
+    Most rules are ruled out by counts over blocks of rows, which can only be too low: all rules
+    over few rows, and those still open over more, up to one in ``share`` rows. What is left is
+    counted over all rows. ``share`` changes the time taken and not the result. Values are compared by 64-bit hashes. What reaches the driver
     is one number per rule, however many rows there are.
     """
     names, width = df.columns, len(df.columns)
@@ -104,13 +143,22 @@ def column_dependencies(df: DataFrame, most: float = 0.01, share: int = 2) -> Da
     few = lambda n: n / total <= most
     found: dict[Rule, int] = {}
     if total:
-        constant = _all_exceptions(rows, [(-1, -1, a) for a in range(width)], width)
-        dependents = [a for a in range(width) if not few(constant[-1, -1, a])]
-        least = _fewest_exceptions(rows, dependents, width, share)
-        open_rules = lambda sides: [(*s, a) for s in sides for a in dependents if a not in s and few(least.get((*s, a), 0))]
-        single = _all_exceptions(rows, open_rules((x, -1) for x in range(width)), width)
-        found = {rule: n for rule, n in single.items() if few(n)}
-        pairs = [(x, y, a) for x, y, a in open_rules(combinations(range(width), 2)) if (x, -1, a) not in found and (y, -1, a) not in found]
-        found |= {rule: n for rule, n in _all_exceptions(rows, pairs, width).items() if few(n)}
+        frequent = _frequent_values(rows, width)
+        sides = [(-1, -1), *((x, -1) for x in range(width)), *combinations(range(width), 2)]
+        rules = [(*s, a) for s in sides for a in range(width) if a not in s]
+
+        def possible(rules: list[Rule], share: int) -> list[Rule]:
+            least = _fewest_exceptions(rows, rules, frequent, share) if rules else {}
+            return [rule for rule in rules if few(least.get(rule, 0))]
+
+        for part in (8 * share, 2 * share):
+            rules = possible(rules, part)
+        constant = {a for (*_, a), n in _all_exceptions(rows, [r for r in rules if r[0] < 0], width).items() if few(n)}
+        rules = [r for r in rules if r[0] >= 0 and r[2] not in constant]
+        for x in sorted({x for x, y, _ in rules if y < 0}):
+            single = _all_exceptions(_sharing_rows(rows, x, frequent[x]), [r for r in rules if r[:2] == (x, -1)], width)
+            found |= {rule: n for rule, n in single.items() if few(n)}
+        pairs = [(x, y, a) for x, y, a in rules if y >= 0 and (x, -1, a) not in found and (y, -1, a) not in found]
+        found |= {rule: n for rule, n in _all_exceptions(rows, possible(pairs, share), width).items() if few(n)}
     listed = [(names[x], names[y] if y >= 0 else None, names[a], n / total) for (x, y, a), n in sorted(found.items())]
     return df.sparkSession.createDataFrame(listed, "column_1 string, column_2 string, dependent string, error double")

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from cohortkit.jobs.profiling import column_dependencies as metadata_dependencies
+from cohortkit.operators import dependencies
 from cohortkit.operators.dependencies import column_dependencies
 from plain_tables import rows as rows_of
 
@@ -53,6 +54,16 @@ def test_small_tables(spark):
     assert column_dependencies(df.limit(0)).count() == 0
 
 
+def test_exact_counts_read_few_rows(spark, monkeypatch):
+    read, count = [], dependencies._all_exceptions
+    monkeypatch.setattr(dependencies, "_all_exceptions", lambda rows, rules, width: read.append(len(rules) and rows.count() * len(rules)) or count(rows, rules, width))
+    rows = [(max(i, 20), i * i % 7, i * 5 % 11, i // 3 % 5) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key int, a int, b int, c int")
+    found = listed(column_dependencies(df))
+    assert found == plain(rows, df.columns) and ("key", None, "a") in found
+    assert sum(read) < len(rows)
+
+
 def test_metadata(spark, small_dir):
     rows = rows_of(small_dir, "xray_metadata")
     assert listed(metadata_dependencies(spark, small_dir)) == plain([tuple(r.values()) for r in rows], list(rows[0]))
