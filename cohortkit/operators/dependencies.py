column_dependencies: count each row once while ruling rules out

Symptom: The search for column rules shuffled about ten times the bytes it read.
Evidence: On 875,500 records (0.09 GB) it shuffled 891 MB. The largest exchanges were the three passes that rule rules out; each sent the rows of the passes before again, with all columns.
Fix: Each pass looks only at new rows and adds to the counts so far. Columns that no open rule of a block reads are sent as zeros, and exact counts for one determining column move only the columns they compare.
Effect: at 1 GB of input CPU 2357 -> 2067 s, shuffle 9.11 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 54 -> 59 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10093 -> 8838 s, shuffle 51.23 -> 33.54 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.33 GB, longest task 110 -> 111 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 2251 -> 1995 s, shuffle 8.15 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 63 -> 56 s, peak JVM execution memory of a task 311 -> 839 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -48,25 +48,31 @@ def _frequent_values(rows: DataFrame, width: int) -> list[np.ndarray]:
     return [np.array(values, np.int64) for values in columns.freqItems(columns.columns, 1 / 64).first()]
 
 
-def _fewest_exceptions(rows: DataFrame, rules: list[Rule], frequent: list[np.ndarray], share: int) -> dict[Rule, int]:
-    """For every rule, a number of exceptions that the whole table has at least.
+def _fewest_exceptions(rows: DataFrame, rules: list[Rule], frequent: list[np.ndarray], parts: range, of: int) -> dict[Rule, int]:
+    """For every rule, a number of exceptions that these ``parts`` of the table, ``of`` so many, have at least.
 
     The exceptions of separate blocks of rows add up to no more than those of the table, so
-    blocks are counted where they lie. A rule looks at one in ``share`` rows, and each of them is in
-    one block only: with all rows that share its value in the first column of the determinant, or,
-    where that value is frequent, in the second. So rare values are not torn apart. Rows with
-    frequent values only are in blocks of any rows.
+    blocks are counted where they lie. Each row that a rule looks at is in one block only: with all
+    rows that share its value in the first column of the determinant, or, where that value is
+    frequent, in the second. So rare values are not torn apart. Rows with frequent values only are
+    in blocks of any rows. For one rule, no row is in two parts, so the numbers of different parts
+    add up as well. Columns that no rule of a block reads are sent as zeros, which take next to no room.
     """
     width = len(frequent)
     sides: dict[tuple[int, int], list[int]] = {}
+    readers: defaultdict[int, set[int]] = defaultdict(set)
     for x, y, a in rules:
         sides.setdefault((x, y), []).append(a)
+        for c in (x, y, a):
+            readers[c] |= {-1, x, y}
     value = lambda c: F.col("codes")[c]
     rare = lambda c: ~value(c).isin(frequent[c].tolist()) if len(frequent[c]) else F.lit(True)
-    chosen = [F.when(F.pmod(F.xxhash64("codes"), F.lit(share)) == 0, F.lit(-1))]
-    chosen += [F.when((F.pmod(F.xxhash64(F.lit(c), value(c)), F.lit(share)) == 0) & rare(c), F.lit(c)) for c in sorted({c for s in sides for c in s} - {-1})]
+    among = lambda *key: F.pmod(F.xxhash64(*key), F.lit(of)).isin(list(parts))
+    chosen = [F.when(among("codes"), F.lit(-1))]
+    chosen += [F.when(among(F.lit(c), value(c)) & rare(c), F.lit(c)) for c in sorted({c for s in sides for c in s} - {-1})]
     dealt = rows.select(F.explode(F.array_compact(F.array(*chosen))).alias("family"), "codes")
-    dealt = dealt.withColumn("place", F.when(F.col("family") >= 0, F.get("codes", F.col("family"))))
+    read = F.array(*[F.when(F.col("family").isin(sorted(readers[c])), value(c)).otherwise(0) for c in range(width)])
+    dealt = dealt.select("family", F.when(F.col("family") >= 0, F.get("codes", F.col("family"))).alias("place"), read.alias("codes"))
     dealt = dealt.repartitionByRange("family", "place", F.xxhash64("codes")).sortWithinPartitions("family", "place")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,13 +121,20 @@ def _all_exceptions(rows: DataFrame, rules: list[Rule], width: int) -> dict[Rule
     return {(x, y, a): found.get(((x + 1) * base + y + 1) * base + a, 0) for x, y, a in rules}
 
 
-def _sharing_rows(rows: DataFrame, x: int, frequent: np.ndarray) -> DataFrame:
-    """The rows whose value in one column occurs again; a row that is alone with its value is no exception to any rule."""
-    value = F.col("codes")[x]
+def _single_exceptions(rows: DataFrame, x: int, dependents: list[int], frequent: np.ndarray) -> dict[Rule, int]:
+    """The exact number of exceptions to the rules with one determining column.
+
+    Only rows whose value in it occurs again are counted, since one that is alone with its value is
+    no exception, and only the columns of these rules are moved.
+    """
+    rows = rows.select(F.array(*[F.col("codes")[c] for c in (x, *dependents)]).alias("codes"))
+    value = F.col("codes")[0]
     often = value.isin(frequent.tolist()) if len(frequent) else F.lit(False)
     rare = rows.where(~often).withColumn("value", value)
     again = rare.groupBy("value").count().where("count > 1")
-    return rows.where(often).union(rare.join(again, "value", "left_semi").select("codes"))
+    sharing = rows.where(often).union(rare.join(again, "value", "left_semi").select("codes"))
+    counts = _all_exceptions(sharing, [(0, -1, i) for i in range(1, len(dependents) + 1)], len(dependents) + 1)
+    return {(x, -1, a): counts[0, -1, i] for i, a in enumerate(dependents, 1)}
 
 
 def column_dependencies(df: DataFrame, most: float = 0.01, share: int = 2) -> DataFrame:
@@ -133,7 +146,7 @@ def column_dependencies(df: DataFrame, most: float = 0.01, share: int = 2) -> Da
     nearly constant. NULL equals NULL and NaN equals NaN.
 
     Most rules are ruled out by counts over blocks of rows, which can only be too low: all rules
-    over few rows, and those still open over more, up to one in ``share`` rows. What is left is
+    over few rows, and those still open over further rows, up to one in ``share``. What is left is
     counted over all rows. ``share`` changes the time taken and not the result. Values are compared by 64-bit hashes. What reaches the driver
     is one number per rule, however many rows there are.
     """
@@ -147,18 +160,20 @@ def column_dependencies(df: DataFrame, most: float = 0.01, share: int = 2) -> Da
         sides = [(-1, -1), *((x, -1) for x in range(width)), *combinations(range(width), 2)]
         rules = [(*s, a) for s in sides for a in range(width) if a not in s]
 
-        def possible(rules: list[Rule], share: int) -> list[Rule]:
-            least = _fewest_exceptions(rows, rules, frequent, share) if rules else {}
-            return [rule for rule in rules if few(least.get(rule, 0))]
+        least: Counter[Rule] = Counter()
+
+        def possible(rules: list[Rule], parts: range) -> list[Rule]:
+            if rules:
+                least.update(_fewest_exceptions(rows, rules, frequent, parts, 8 * share))
+            return [rule for rule in rules if few(least[rule])]
 
-        for part in (8 * share, 2 * share):
-            rules = possible(rules, part)
+        rules = possible(possible(rules, range(1)), range(1, 4))
         constant = {a for (*_, a), n in _all_exceptions(rows, [r for r in rules if r[0] < 0], width).items() if few(n)}
         rules = [r for r in rules if r[0] >= 0 and r[2] not in constant]
         for x in sorted({x for x, y, _ in rules if y < 0}):
-            single = _all_exceptions(_sharing_rows(rows, x, frequent[x]), [r for r in rules if r[:2] == (x, -1)], width)
+            single = _single_exceptions(rows, x, [a for first, y, a in rules if (first, y) == (x, -1)], frequent[x])
             found |= {rule: n for rule, n in single.items() if few(n)}
         pairs = [(x, y, a) for x, y, a in rules if y >= 0 and (x, -1, a) not in found and (y, -1, a) not in found]
-        found |= {rule: n for rule, n in _all_exceptions(rows, possible(pairs, share), width).items() if few(n)}
+        found |= {rule: n for rule, n in _all_exceptions(rows, possible(pairs, range(4, 8)), width).items() if few(n)}
     listed = [(names[x], names[y] if y >= 0 else None, names[a], n / total) for (x, y, a), n in sorted(found.items())]
     return df.sparkSession.createDataFrame(listed, "column_1 string, column_2 string, dependent string, error double")

@@ -67,3 +67,15 @@ def test_exact_counts_read_few_rows(spark, monkeypatch):
 def test_metadata(spark, small_dir):
     rows = rows_of(small_dir, "xray_metadata")
     assert listed(metadata_dependencies(spark, small_dir)) == plain([tuple(r.values()) for r in rows], list(rows[0]))
+
+
+def test_no_rows_are_counted_again(spark, monkeypatch):
+    counted, count = [], dependencies._fewest_exceptions
+    monkeypatch.setattr(dependencies, "_fewest_exceptions", lambda *given: counted.append(count(*given)) or counted[-1])
+    # One in 128 rows breaks the rule, so few that no pass rules it out.
+    rows = [(i % 300, i % 7, (i % 300 + i % 7) % 5 if i % 128 else 9, i) for i in range(6000)]
+    df = spark.createDataFrame(rows, "a int, b int, c int, id int")
+    found = listed(column_dependencies(df, share=1))
+    assert found == plain(rows, df.columns)
+    passes = [least.get((0, 1, 2), 0) for least in counted]
+    assert len(passes) == 3 and 0 < sum(passes) <= round(found["a", "b", "c"] * len(rows))
