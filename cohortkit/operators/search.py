note_search: split each note once and look up found notes in place

Symptom: Building the index split every note into words twice, and each search moved all notes between tasks to show a few.
Evidence: On 875,500 records (0.09 GB) it read 2,685,767 rows and shuffled 220 MB. One scan of all notes served only the totals, and 97 MB of the shuffle was the texts of notes, most of them not found.
Fix: The totals are taken while the words are listed. The best hits are written first, so that the join sees how few there are, and only the folders of these notes are read. Word counts, at most one row for each word searched for, are broadcast, so hits of a common word no longer meet in one task.
Effect: at 1 GB of input CPU 716 -> 622 s, shuffle 2.27 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.93 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 3338 -> 2522 s, shuffle 13.63 -> 6.42 GB, spill 1.34 -> 0.00 GB, read 28.11 -> 20.94 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 3087 -> 1107 MB; with hot keys, at 1 GB of input CPU 732 -> 613 s, shuffle 2.27 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 3.93 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 805 -> 369 MB.

@@ -6,9 +6,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortkit.workspace import written
+
 #: Folders into which texts are dealt by id; a search opens only those it needs.
 PARTS = 64
 #: How soon repeats of a word count less, and how much long texts are marked down.
@@ -46,14 +48,17 @@ def index_texts(df: DataFrame, text: str, path: str) -> None:
     ``texts`` has each text once with its number of rows, ``words`` the texts of each word, and
     ``totals`` the number of texts and their mean length. Only finding the distinct texts moves
     them between tasks. Each task lists the words of its own texts, in order, so that a search
-    skips what lies between the words it needs.
+    skips what lies between the words it needs. The totals are taken on the way.
     """
     texts = df.where(F.col(text).isNotNull()).groupBy(F.col(text).alias("text")).agg(F.count("*").alias("records"))
     texts.select(F.monotonically_increasing_id().alias("id"), "text", "records").withColumn("part", _part(F.col("id"))).write.partitionBy("part").parquet(f"{path}/texts")
     split = df.sparkSession.read.parquet(f"{path}/texts").select("id", words(F.col("text")).alias("all"))
+    totals = Observation()
+    split = split.observe(totals, F.count("*").alias("texts"), F.avg(F.size("all")).alias("mean_length"))
     listed = split.mapInArrow(_listed_words, "word string, id array<long>, times array<int>, length array<int>")
     listed.sortWithinPartitions("word").write.parquet(f"{path}/words")
-    split.agg(F.count("*").alias("texts"), F.avg(F.size("all")).alias("mean_length")).write.parquet(f"{path}/totals")
+    one_row = df.sparkSession.range(0, 1, 1, 1)
+    one_row.select(*[F.lit(totals.get[name]).cast(kind).alias(name) for name, kind in (("texts", "long"), ("mean_length", "double"))]).write.parquet(f"{path}/totals")
 
 
 def search_texts(spark: SparkSession, path: str, searches: Sequence[str], most: int = 10) -> DataFrame:
@@ -72,9 +77,13 @@ def search_texts(spark: SparkSession, path: str, searches: Sequence[str], most:
     rarity = F.log(1 + (F.lit(total.texts) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(total.mean_length)
     gain = rarity * (SATURATION + 1) * F.col("times") / (F.col("times") + SATURATION * length)
-    scores = found.join(held, "word").join(asked.drop("part"), "word").groupBy("search", "id").agg(F.round(F.sum(gain), 6).alias("score"))
+    # Both have at most one row for each word of each search, however many texts there are.
+    scores = found.join(F.broadcast(held), "word").join(F.broadcast(asked), "word").groupBy("search", "id").agg(F.round(F.sum(gain), 6).alias("score"))
     # Equal scores share a rank here, so that none is lost before the texts decide.
     near = scores.withColumn("near", F.rank().over(Window.partitionBy("search").orderBy(F.desc("score")))).where(F.col("near") <= most).withColumn("part", _part(F.col("id")))
-    named_texts = near.join(spark.read.parquet(f"{path}/texts"), ["part", "id"])
+    # Written first, so that the join knows how few there are and need not move the texts.
+    near = written(near, "search_hits")
+    folders = [r.part for r in near.select("part").distinct().collect()]
+    named_texts = spark.read.parquet(f"{path}/texts").where(F.col("part").isin(folders)).join(near, ["part", "id"])
     rank = F.row_number().over(Window.partitionBy("search").orderBy(F.desc("score"), "text"))
     return named_texts.withColumn("rank", rank).where(F.col("rank") <= most).select("search", "rank", "text", "score", "records")

@@ -7,7 +7,10 @@ import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+from pyspark.sql import functions as F
+
 from cohortkit.jobs import comparison, ingest
+from cohortkit.operators import search
 from cohortkit.operators.drift import change_points, compare_columns
 from cohortkit.operators.search import index_texts, search_texts
 from plain_tables import distinct, near, rows, same
@@ -106,3 +109,19 @@ def test_word_lists_take_less_room_than_the_texts(spark, tmp_path):
     index_texts(spark.createDataFrame(texts, "note string"), "note", f"{tmp_path}/index")
     stored = {part: sum(f.stat().st_size for f in (tmp_path / "index" / part).rglob("*.parquet")) for part in ("texts", "words")}
     assert 0 < stored["words"] < stored["texts"]
+
+
+def test_an_index_splits_each_text_once(spark, tmp_path, monkeypatch):
+    split = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(search, "words", F.udf(lambda text: split.add(1) or text.split(), "array<string>"))
+    texts = [(f"note {i}",) for i in range(20)] + [("note 1",), (None,), ("",)]
+    index_texts(spark.createDataFrame(texts, "note string"), "note", f"{tmp_path}/index")
+    assert split.value == 21
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/index/totals").collect()] == [(21, 40 / 21)]
+
+
+def test_reading_an_answer_again_does_not_search_again(spark, tmp_path):
+    index_texts(spark.createDataFrame([("fever and cough",), ("no fever",)], "note string"), "note", f"{tmp_path}/index")
+    found = search_texts(spark, f"{tmp_path}/index", ["cough", "fever"])
+    assert found.count() == 3
+    assert not [file for file in found.inputFiles() if "/index/words/" in file]
